@@ -31,7 +31,7 @@ def utc_midnight(d) -> Column:
 def iso_date(text) -> Column:
     """Parse strict ``yyyy-MM-dd`` text to a date; anything else (or an impossible date) is NULL."""
     t = _c(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def iso_weekday(d) -> Column:
