@@ -42,17 +42,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
+def local_path(uri: str) -> str | None:
+    """The file-system path of a local ``uri`` (plain path or ``file:`` URI), else ``None``."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri:
+        return None
+    return uri
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """Create a fresh, uniquely named folder path under the checkpoint root.
+    """Create a fresh, uniquely named folder under the checkpoint root and return it.
 
-    The folder itself is created lazily by whichever writer uses it first; the
-    name is unique so runs never collide.
+    Local folders are returned as plain paths; folders on a shared file
+    system or object store as URIs (created by the first writer).
     """
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "", 1), exist_ok=True)
-    return path
+    root = checkpoint_root(spark).rstrip("/")
+    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
+    local = local_path(root)
+    if local is not None:
+        path = os.path.join(local, name)
+        os.makedirs(path, exist_ok=True)
+        return path
+    return f"{root}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
