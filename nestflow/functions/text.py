@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nestflow.functions.postal import trim_ws
 
@@ -23,6 +27,12 @@ def clean_label(text) -> Column:
     return F.when(F.length(t) > 0, t)
 
 
+@F.pandas_udf(T.StringType())
+def nfc(s: pd.Series) -> pd.Series:
+    """Unicode NFC form of each text (Spark has no built-in Unicode normalisation)."""
+    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
 def address_key(address) -> Column:
     """``street|house|postal`` key that case and spacing never split.
 
@@ -31,7 +41,7 @@ def address_key(address) -> Column:
     postal code: trimmed.  NULL when any part is NULL or empty.
     """
     a = _c(address)
-    street = F.lower(collapse_ws(F.unicode_normalize(a.getField("streetName"), "NFC")))
+    street = F.lower(collapse_ws(nfc(a.getField("streetName"))))
     house = F.upper(F.regexp_replace(a.getField("houseNumber"), r"\s+", ""))
     postal = trim_ws(a.getField("postalcode"))
     parts = [street, house, postal]
