@@ -7,7 +7,7 @@ and unseen labels share one extra index, the vocabulary size.
 
 The vocabulary is one row per distinct label, so it is computed with a
 partial (map-side) aggregation and ranked by one global window over that
-small result.  It is joined back with a broadcast only below a checked size.
+small result.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vocabularies up to this many labels are broadcast when indexing.
-MAX_BROADCAST_LABELS = 1_000_000
-
 
 def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
     """``(label, frequency, label_index)``, one row per distinct non-NULL label."""
@@ -29,11 +26,15 @@ def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
 
 
 def index_column(df: DataFrame, column: str, vocabulary: DataFrame, output: str | None = None) -> DataFrame:
-    """Append ``output`` (default ``<column>_index``): the label's index, else the vocabulary size."""
+    """Append ``output`` (default ``<column>_index``): the label's index, else the vocabulary size.
+
+    The size is a scalar subquery and the join strategy is left to adaptive
+    execution, which broadcasts the vocabulary once its real size is known
+    to be small and shuffles otherwise.
+    """
     output = output or f"{column}_index"
     vocab = vocabulary.select(F.col("label").alias("_label"), F.col("label_index").alias("_idx"))
-    size = vocab.count()
-    right = F.broadcast(vocab) if size <= MAX_BROADCAST_LABELS else vocab
-    joined = df.join(right, df[column] == F.col("_label"), "left")
-    return (joined.withColumn(output, F.coalesce(F.col("_idx"), F.lit(size)).cast("int"))
+    size = vocabulary.select(F.count(F.lit(1)).cast("int")).scalar()
+    joined = df.join(vocab, df[column] == F.col("_label"), "left")
+    return (joined.withColumn(output, F.coalesce(F.col("_idx"), size).cast("int"))
             .drop("_label", "_idx"))

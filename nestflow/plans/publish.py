@@ -3,6 +3,7 @@ address encryption and partitioned Parquet targets."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,9 @@ def curated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = parse_lines(spread(feed_lines(spark, tables_dir))).select(*RECORD_FIELDS)
     flat = flatten(records, keep=("sellingPartners",), drop=("placeSearchOpeningHours",))
     flat = flat.withColumn("province", province_of(F.col("address_postalcode")))
+    # The flat rows feed both the vocabulary fit and the indexed output: keep
+    # them once instead of parsing the lines twice (lost blocks are recomputed).
+    flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
     return index_column(flat, "handoverServices", fit_vocabulary(flat, "handoverServices"))
 
 

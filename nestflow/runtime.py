@@ -69,14 +69,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{name}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and return it.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the shared checkpoint folder and
+    return it read back.
 
-    Reliable checkpoints survive executor loss (unlike local checkpoints) and
-    keep iterative jobs from growing unbounded plans.
+    The result is computed once, survives executor loss (unlike local
+    checkpoints) and gives iterative jobs a short plan to build on.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -90,3 +92,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

@@ -103,3 +103,23 @@ def publish(df: DataFrame, targets: dict[str, str], by: str,
     if any(o != "written" for o in outcomes.values()):
         raise PublishError(outcomes)
     return reports
+
+
+def overwrite_partitions(df: DataFrame, uri: str, by: Sequence[str]) -> None:
+    """Replace only the partitions of ``uri`` that ``df`` has rows for (dynamic overwrite)."""
+    _check_target(uri)
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(uri))
+
+
+def partition_dir(uri: str, column: str, value) -> str:
+    """Folder of one partition value (NULL maps to Spark's default partition name)."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return f"{uri.rstrip('/')}/{column}={text}"
+
+
+def remove_partition(spark: SparkSession, uri: str, column: str, value) -> None:
+    """Delete one partition folder of a dataset this job created (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(partition_dir(uri, column, value))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,8 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestflow.functions.postal import trim_ws
-from nestflow.sources.json_feed import ARRAY, OBJECT, line_kind
+from nestflow.sources.json_feed import ARRAY, OBJECT, line_kind, trim_json_ws
 from nestflow.sources.validation import variant_kind
 
 # A guard against pathological nesting; real feeds are three levels deep.
@@ -27,7 +26,7 @@ def line_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     columns, for lines that are a JSON object or an array of objects."""
     kind = line_kind(F.col("body"))
     recs = lines.select("line_id", *keep, kind.alias("_k"), "body").where(F.col("_k").isin(OBJECT, ARRAY))
-    raws = (F.when(F.col("_k") == OBJECT, F.array(trim_ws(F.col("body"))))
+    raws = (F.when(F.col("_k") == OBJECT, F.array(trim_json_ws(F.col("body"))))
             .otherwise(F.from_json(F.col("body"), "array<string>")))
     exploded = recs.select("line_id", *keep, F.posexplode(raws).alias("pos", "raw"))
     return exploded.select(F.struct("line_id", "pos").alias("rid"), *keep, "raw")

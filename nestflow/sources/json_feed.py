@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestflow.functions.postal import trim_ws
 from nestflow.sources.schemas import PLACE_SCHEMA
 
 
@@ -44,10 +43,24 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 # Line kinds
 BLANK, EMPTY, OBJECT, ARRAY, OTHER = "blank", "empty", "object", "array", "other"
 
+# JSON's own white space: space, tab, line feed and carriage return.
+JSON_WS = " \t\n\r"
+
+# Strict JSON: no single quotes, no NaN or Infinity tokens.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def trim_json_ws(text) -> Column:
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(JSON_WS))
+
 
 def line_kind(body) -> Column:
-    """``blank``, ``empty`` (``[]``), ``object``, ``array`` (a non-empty array of objects) or ``other``."""
-    t = trim_ws(F.col(body) if isinstance(body, str) else body)
+    """``blank``, ``empty`` (``[]``), ``object``, ``array`` (a non-empty array of objects) or ``other``.
+
+    Decided on Spark's VARIANT parse of the trimmed text, which also tells
+    arrays of objects from other arrays.
+    """
+    t = trim_json_ws(body)
     shape = F.schema_of_variant(F.try_parse_json(t))
     return (F.when(t.isNull() | (F.length(t) == 0), F.lit(BLANK))
             .when(t.rlike(r"^\[\s*\]$"), F.lit(EMPTY))
@@ -62,22 +75,27 @@ def brand_of_file(source_file) -> Column:
     return F.substring_index(c, "_", 1)
 
 
-def records_of_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA, body: str = "body",
-                     kind: str | None = None) -> DataFrame:
+def records_of_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA, body: str = "body") -> DataFrame:
     """Explode each line into its records under ``schema`` as a ``record`` struct column.
 
     Blank lines give nothing, ``[]`` gives nothing, objects one record, arrays
     one per element and anything else one all-NULL record.  Other columns of
-    ``lines`` are kept.
+    ``lines`` are kept.  Each line is trimmed and parsed once, in a projection
+    ahead of the generator, and its kind is read off the parse: strict
+    ``from_json`` returns NULL for malformed text and for arrays holding
+    anything but objects.
     """
-    k = F.col(kind) if kind else line_kind(body)
-    parsed = F.from_json(F.col(body), T.ArrayType(schema))
+    staged = lines.select("*", trim_json_ws(body).alias("_t"),
+                          F.from_json(F.col(body), T.ArrayType(schema), STRICT_JSON).alias("_p"))
+    t, p = F.col("_t"), F.col("_p")
     nothing = F.array().cast(T.ArrayType(schema))
     all_null = F.array(F.lit(None).cast(schema))
-    recs = (F.when(k.isin(BLANK, EMPTY), nothing)
-            .when(k.isin(OBJECT, ARRAY), F.coalesce(parsed, all_null))
+    is_object = t.startswith("{") & t.endswith("}") & p.isNotNull()
+    is_array = t.startswith("[") & t.endswith("]") & p.isNotNull()
+    recs = (F.when((F.length(t) == 0) | t.isNull(), nothing)
+            .when(is_object | is_array, p)
             .otherwise(all_null))
-    return lines.select("*", F.explode(recs).alias("record"))
+    return staged.select(*[F.col(c) for c in lines.columns], F.explode(recs).alias("record"))
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA) -> DataFrame:
