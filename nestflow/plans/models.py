@@ -8,7 +8,7 @@ partitions; nothing is collected to the driver but the fitted model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,15 +69,16 @@ NUMERIC = ("n_partners", "active", "open_days", "open_minutes", "last_close", "f
            "n_closures", "name_len", "rows", "pulls", "statuses")
 
 
-def _pipeline(label: str, seed: int = 7) -> Pipeline:
+def _pipeline(label: str) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                             outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     partners = CountVectorizer(inputCol="partners", outputCol="partners_v", binary=True, minDF=1.0)
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["partners_v", *NUMERIC],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, partners, assembler, gbt])
+    # Logistic regression (features standardised internally) held out better than tree ensembles here.
+    lr = LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01)
+    return Pipeline(stages=[*indexers, encoder, partners, assembler, lr])
 
 
 def delivery_service_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,8 +134,8 @@ def place_status_forecast(spark: SparkSession, tables_dir: str, horizon_days: in
                             outputCols=["brand_v", "status_v", "place_type_v"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["brand_v", "status_v", "place_type_v", *numeric], outputCol="features",
                                 handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="y", featuresCol="features", maxIter=40, maxDepth=4, seed=11)
-    model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(labelled.fillna({"status": "none"}))
+    lr = LogisticRegression(labelCol="y", featuresCol="features", maxIter=50, regParam=0.01)
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(labelled.fillna({"status": "none"}))
     current = feats.where(F.col("next_seen").isNull()).fillna({"status": "none"})
     scored = model.transform(current)
     p = vector_to_array("probability")[1]

@@ -126,3 +126,29 @@ def test_stratified_sample_is_repeatable_and_bounded(spark, sf001):
     assert sorted(a) == sorted(b) and len({r.placeId for r in a}) == len(a)
     pop = geo._latest(spark, sf001).select("placeId").count()
     assert abs(len(a) - pop * 0.2) <= 3 * math.sqrt(pop * 0.2 * 0.8) + 1 + 12
+
+
+def test_fuzzy_duplicates_on_built_rows(spark, tmp_path):
+    # Made-up places for the test: 1 and 2 are one shop under two banners (2 has swapped
+    # coordinates and spacing/case differences); 3 is a different shop next door; 4 is far away.
+    import datetime as dt
+    from nestflow.sources.schemas import PLACE_SCHEMA
+    t = dt.datetime(2026, 9, 1, 5, 0)
+    rows = [
+        (1, (1, "Prijsbaak"), "Prijsbaak Zuidmarkt", (50.8466, 4.3528), ("Grote Markt", "12", "1000")),
+        (2, (2, "Hoekwinkel"), "Hoekwinkel  zuidmarkt", (4.3529, 50.8466), ("grote  markt ", "12", " 1000")),
+        (3, (2, "Hoekwinkel"), "Hoekwinkel Bakkerij Noord", (50.8468, 4.3530), ("Kiekenmarkt", "3", "1000")),
+        (4, (1, "Prijsbaak"), "Prijsbaak Zuidmarkt", (51.2, 4.4), ("Grote Markt", "12", "2000")),
+    ]
+    full = [(pid, ens, name, None, "OPEN", None, None, None,
+             {"latitude": geo_[0], "longitude": geo_[1]},
+             {"streetName": a[0], "houseNumber": a[1], "postalcode": a[2], "cityName": None, "countryName": None,
+              "countryCode": "BE"}, None, None, True, None, [], "clp", "f.json", t, t)
+            for pid, ens, name, geo_, a in rows]
+    schema = PLACE_SCHEMA.add("brand", "string").add("source_file", "string").add("pulled_at", "timestamp") \
+        .add("ingested_at", "timestamp")
+    folder = tmp_path / "tables"
+    spark.createDataFrame(full, schema).write.parquet(str(folder / "place_feed.parquet"))
+    out = geo.fuzzy_duplicate_places(spark, str(folder)).collect()
+    assert [(r.placeId_a, r.placeId_b) for r in out] == [(1, 2)]
+    assert out[0].same_house_number and out[0].distance_m < 20
