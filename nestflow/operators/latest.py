@@ -39,8 +39,17 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return picked.select(*[F.col(q(c)) if c in keys else F.col("_row").getField(c).alias(c) for c in cols])
 
 
-def latest_place_rows(feed: DataFrame) -> DataFrame:
-    """Latest record of every non-NULL place: greatest ``pulled_at``, then ``ingested_at``."""
+def latest_place_rows(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest record of every non-NULL place: greatest ``pulled_at``, then ``ingested_at``.
+
+    ``columns`` limits the record to the columns a job needs (plus the id and
+    both times).  The picked row is carried whole through the aggregation,
+    where the scan cannot prune it, so naming the columns keeps unused nested
+    columns such as the opening hours out of the scan and the shuffle.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(["placeId", *columns, "pulled_at", "ingested_at"]))
+        feed = feed.select(*keep)
     return latest_by_key(feed, ["placeId"], ["pulled_at", "ingested_at"])
 
 

@@ -14,14 +14,14 @@ from nestflow.operators.latest import latest_by_key, latest_place_rows
 from nestflow.sources.tables import place_feed
 
 
-def _latest_with_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = latest_place_rows(place_feed(spark, tables_dir))
+def _latest_with_province(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
+    rows = latest_place_rows(place_feed(spark, tables_dir), ["address", *columns])
     return rows.withColumn("province", province_of(F.col("address.postalcode")))
 
 
 def brand_coverage_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active places per province and brand, and the brand's share of the province."""
-    rows = _latest_with_province(spark, tables_dir).where(F.col("isActive") == F.lit(True))
+    rows = _latest_with_province(spark, tables_dir, ["brand", "isActive"]).where(F.col("isActive") == F.lit(True))
     counts = rows.groupBy("province", "brand").agg(F.count(F.lit(1)).alias("active_places"))
     total = F.sum("active_places").over(Window.partitionBy("province"))
     return counts.select("province", "brand", "active_places",
@@ -30,7 +30,8 @@ def brand_coverage_by_province(spark: SparkSession, tables_dir: str) -> DataFram
 
 def postal_code_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k trimmed postal codes with most active places (ties by code)."""
-    rows = latest_place_rows(place_feed(spark, tables_dir)).where(F.col("isActive") == F.lit(True))
+    rows = latest_place_rows(place_feed(spark, tables_dir), ["address", "isActive"]).where(
+        F.col("isActive") == F.lit(True))
     code = trim_ws(F.col("address.postalcode"))
     counts = (rows.select(code.alias("code")).where(F.length("code") > 0)
               .groupBy("code").agg(F.count(F.lit(1)).alias("places")))
@@ -45,7 +46,7 @@ def _partner_set(col: str = "sellingPartners") -> Column:
 
 def selling_partner_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places per brand listing each selling partner in their latest record."""
-    rows = latest_place_rows(place_feed(spark, tables_dir))
+    rows = latest_place_rows(place_feed(spark, tables_dir), ["brand", "sellingPartners"])
     return (rows.select("brand", F.explode(_partner_set()).alias("partner"))
             .groupBy("brand", "partner").agg(F.count(F.lit(1)).alias("places")))
 
@@ -56,7 +57,8 @@ def partner_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are formed inside one place's own partner list, which is short; no
     pairs are formed across places.
     """
-    rows = latest_place_rows(place_feed(spark, tables_dir)).select(F.array_sort(_partner_set()).alias("s"))
+    rows = latest_place_rows(place_feed(spark, tables_dir), ["sellingPartners"]).select(
+        F.array_sort(_partner_set()).alias("s"))
     n = F.size("s")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), n - 2),
@@ -69,7 +71,7 @@ def partner_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_mix_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places per province offering each cleaned handover service, and their share of the province."""
-    rows = _latest_with_province(spark, tables_dir)
+    rows = _latest_with_province(spark, tables_dir, ["handoverServices"])
     services = F.array_distinct(F.filter(F.transform("handoverServices", clean_label), lambda s: s.isNotNull()))
     per_place = rows.select("province", "placeId", services.alias("s"))
     totals = per_place.groupBy("province").agg(F.count(F.lit(1)).alias("_total"))
@@ -82,7 +84,7 @@ def service_mix_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_opening_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open days and announced opening minutes over the first seven entries of each latest record."""
-    rows = latest_place_rows(place_feed(spark, tables_dir))
+    rows = latest_place_rows(place_feed(spark, tables_dir), ["brand", "placeSearchOpeningHours"])
     week = F.slice(F.coalesce(F.col("placeSearchOpeningHours"), F.array()), 1, 7)
     open_days = F.size(F.filter(week, lambda e: e.getField("isOpenForTheDay") == F.lit(True)))
 
@@ -108,7 +110,8 @@ def open_places_at_time(spark: SparkSession, tables_dir: str, day: dt.date | Non
     d = F.lit(day) if day is not None else feed.select(F.max(utc_date("pulled_at"))).scalar()
     entry = F.try_element_at(
         F.filter("placeSearchOpeningHours", lambda e: iso_date(e.getField("date")) == F.col("_day")), F.lit(1))
-    listed = (feed.withColumn("_day", d).withColumn("_e", entry).drop("_day")
+    listed = (feed.withColumn("_day", d).withColumn("_e", entry)
+              .select("placeId", "brand", "address", "_e", "pulled_at", "ingested_at")
               .where(F.col("_e").isNotNull()))
     rows = latest_by_key(listed, ["placeId"], ["pulled_at", "ingested_at"])
     o, c = F.col("_e.opens"), F.col("_e.closes")
@@ -155,7 +158,8 @@ def closures_by_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per province and day, the places under an announced closure (province of the latest row)."""
     feed = place_feed(spark, tables_dir)
     merged = merged_closures(feed)
-    prov = latest_place_rows(feed).select("placeId", province_of(F.col("address.postalcode")).alias("province"))
+    prov = latest_place_rows(feed, ["address"]).select(
+        "placeId", province_of(F.col("address.postalcode")).alias("province"))
     days = merged.select("placeId", F.explode(F.sequence("closed_from", "closed_till")).alias("day"))
     return (days.join(prov, "placeId").groupBy("province", "day")
             .agg(F.count(F.lit(1)).alias("closed_places")))

@@ -159,7 +159,8 @@ def churn_by_province_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     life = place_lifetime(spark, tables_dir)
     span = feed.groupBy("brand").agg(utc_date(F.min("pulled_at")).alias("b_first"),
                                      utc_date(F.max("pulled_at")).alias("b_last"))
-    prov = latest_place_rows(feed).select("placeId", province_of(F.col("address.postalcode")).alias("province"))
+    prov = latest_place_rows(feed, ["address"]).select(
+        "placeId", province_of(F.col("address.postalcode")).alias("province"))
     x = life.join(span, "brand").join(prov, "placeId")
     opened = x.where(utc_date("first_seen") > F.col("b_first")).select(
         "province", week_start(utc_date("first_seen")).alias("week"), F.lit(1).alias("o"), F.lit(0).alias("g"))

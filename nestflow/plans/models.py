@@ -7,7 +7,7 @@ partitions; nothing is collected to the driver but the fitted model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -81,6 +81,22 @@ def _pipeline(label: str) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, partners, assembler, lr])
 
 
+def score(fitted: PipelineModel, df: DataFrame) -> DataFrame:
+    """Apply a fitted pipeline ending in logistic regression, adding ``probability`` (a double).
+
+    The feature stages transform as usual; the final linear model is applied
+    as a column expression over its coefficients, so the scoring plan holds
+    plain built-ins and never the fitted model object (whose training
+    summary references the session).
+    """
+    *prep, lr = fitted.stages
+    feats = PipelineModel(prep).transform(df)
+    weights = F.array(*[F.lit(float(x)) for x in lr.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(float(lr.intercept)), lambda acc, v: acc + v)
+    return feats.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+
 def delivery_service_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that a place offers home delivery, for held-out places (id mod 5 = 0),
     learned from the other places' attributes and history."""
@@ -91,9 +107,8 @@ def delivery_service_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = place_features(feed).join(labels, "placeId").withColumn("y", F.col("label").cast("double"))
     train = data.where(F.pmod("placeId", F.lit(HELD_OUT_MOD)) != 0)
     test = data.where(F.pmod("placeId", F.lit(HELD_OUT_MOD)) == 0)
-    model = _pipeline("y").fit(train)
-    scored = model.transform(test)
-    return scored.select("placeId", "label", vector_to_array("probability")[1].alias("probability"))
+    scored = score(_pipeline("y").fit(train), test)
+    return scored.select("placeId", "label", "probability")
 
 
 def place_status_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
@@ -137,7 +152,6 @@ def place_status_forecast(spark: SparkSession, tables_dir: str, horizon_days: in
     lr = LogisticRegression(labelCol="y", featuresCol="features", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(labelled.fillna({"status": "none"}))
     current = feats.where(F.col("next_seen").isNull()).fillna({"status": "none"})
-    scored = model.transform(current)
-    p = vector_to_array("probability")[1]
-    return scored.select("placeId", "brand", F.col("pull_date").alias("as_of"), p.alias("probability"),
-                         (p >= 0.5).alias("at_risk"))
+    scored = score(model, current)
+    return scored.select("placeId", "brand", F.col("pull_date").alias("as_of"), "probability",
+                         (F.col("probability") >= 0.5).alias("at_risk"))

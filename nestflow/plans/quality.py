@@ -13,13 +13,13 @@ from nestflow.operators.nested import explode_with_position
 from nestflow.sources.tables import place_feed
 
 
-def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_place_rows(place_feed(spark, tables_dir))
+def latest(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    return latest_place_rows(place_feed(spark, tables_dir), columns)
 
 
 def coordinate_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places whose latest coordinates are missing, zero, swapped or outside the service area."""
-    rows = latest(spark, tables_dir).select(
+    rows = latest(spark, tables_dir, ["brand", "geoCoordinates"]).select(
         "placeId", "brand", F.col("geoCoordinates.latitude").alias("latitude"),
         F.col("geoCoordinates.longitude").alias("longitude"), coordinate_issue(F.col("geoCoordinates")).alias("issue"))
     return rows.where(F.col("issue").isNotNull())
@@ -38,7 +38,7 @@ def _url_issue(url, place_id=None):
 def url_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Information and route links of the latest records that are missing, insecure,
     contain blanks or (information link) do not end with the place id."""
-    rows = latest(spark, tables_dir).select(
+    rows = latest(spark, tables_dir, ["moreInfoUrl", "routeUrl"]).select(
         "placeId", _url_issue("moreInfoUrl", "placeId").alias("moreInfoUrl"), _url_issue("routeUrl").alias("routeUrl"))
     long = rows.unpivot("placeId", ["moreInfoUrl", "routeUrl"], "url_field", "issue")
     return long.where(F.col("issue").isNotNull())
@@ -47,7 +47,7 @@ def url_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def postal_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest records whose postal code is missing, malformed for Belgium, or Belgian-looking
     while the country is not Belgium."""
-    rows = latest(spark, tables_dir)
+    rows = latest(spark, tables_dir, ["address"])
     cc = F.upper(trim_ws(F.col("address.countryCode")))
     code = trim_ws(F.col("address.postalcode"))
     four = code.rlike(r"^[1-9][0-9]{3}$")

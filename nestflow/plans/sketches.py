@@ -76,7 +76,7 @@ def stratified_place_sample(spark: SparkSession, tables_dir: str, fraction: floa
     draw; the per-stratum fallback is found with a map-side-combined
     aggregation, never by gathering a stratum into one task.
     """
-    places = (latest_place_rows(place_feed(spark, tables_dir))
+    places = (latest_place_rows(place_feed(spark, tables_dir), ["address"])
               .select("placeId", province_of(F.col("address.postalcode")).alias("province"))
               .withColumn("u", _uniform("placeId", seed)))
     strata = places.groupBy(F.col("province").alias("stratum")).agg(
