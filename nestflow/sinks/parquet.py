@@ -4,9 +4,10 @@
   the folder when absent; NULL and empty partition values land in Spark's
   default partition and read back as NULL.
 * ``publish`` writes one result to several targets.  The result is
-  materialised once into the session's checkpoint folder, so every target
-  receives identical rows — even when the rows hold random values such as
-  encryption tokens — and every target is attempted before failures are raised.
+  computed once and later targets copy the first written one, so every
+  target receives identical rows — even when the rows hold random values
+  such as encryption tokens — and every target is attempted before failures
+  are raised.
 * Rows are counted per partition value *during* the write with
   ``DataFrame.observe`` when the possible values are known in advance.
 
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestflow.runtime import cut_lineage
 
 
 class PublishError(RuntimeError):
@@ -86,18 +86,25 @@ def publish(df: DataFrame, targets: dict[str, str], by: str,
             count_values: Sequence[str | None] | None = None) -> dict[str, WriteReport]:
     """Write ``df`` to every target (``tag -> uri``), partitioned by ``by``.
 
-    The rows are materialised once, so all targets hold the same rows.  Every
-    target is attempted; if any failed, ``PublishError`` lists each outcome.
+    The result is computed once: the first target that is written becomes
+    the source of the following ones, which copy its files' rows, so every
+    target holds the same rows (and the same random tokens).  Every target
+    is attempted; if any failed, ``PublishError`` lists each outcome.
     """
     for uri in targets.values():
         _check_target(uri)
-    fixed = cut_lineage(df)
+    spark = df.sparkSession
+    source = df
+    copied = False
     reports: dict[str, WriteReport] = {}
     outcomes: dict[str, str] = {}
     for tag, uri in targets.items():
         try:
-            reports[tag] = write_partitioned(fixed, uri, by, count_values)
+            reports[tag] = write_partitioned(source, uri, by, count_values)
             outcomes[tag] = "written"
+            if not copied:
+                source = read_partitioned(spark, uri, df.schema, by).select(*df.columns)
+                copied = True
         except Exception as exc:  # every target is attempted before failing
             outcomes[tag] = f"failed ({type(exc).__name__}: {str(exc).splitlines()[0][:200]})"
     if any(o != "written" for o in outcomes.values()):
