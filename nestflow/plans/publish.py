@@ -66,23 +66,38 @@ def publish_two_sinks(spark: SparkSession, tables_dir: str, targets: dict[str, s
 
 # ---------------------------------------------------------------- curated flat table
 
-def curated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated flat rows before encryption: parsed lines without opening hours, fully
-    flattened, with ``province`` and ``handoverServices_index``."""
+def curated_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed lines without opening hours, fully flattened, with ``province``."""
     records = parse_lines(spread(feed_lines(spark, tables_dir))).select(*RECORD_FIELDS)
     flat = flatten(records, keep=("sellingPartners",), drop=("placeSearchOpeningHours",))
-    flat = flat.withColumn("province", province_of(F.col("address_postalcode")))
-    # The flat rows feed both the vocabulary fit and the indexed output: keep
-    # them once instead of parsing the lines twice (lost blocks are recomputed).
-    flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
+    return flat.withColumn("province", province_of(F.col("address_postalcode")))
+
+
+def with_service_index(flat: DataFrame) -> DataFrame:
+    """Append ``handoverServices_index`` from the vocabulary fitted on these same rows."""
     return index_column(flat, "handoverServices", fit_vocabulary(flat, "handoverServices"))
 
 
+def curated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated flat rows before encryption: parsed lines without opening hours, fully
+    flattened, with ``province`` and ``handoverServices_index``."""
+    return with_service_index(curated_flat(spark, tables_dir))
+
+
 def curate(spark: SparkSession, tables_dir: str, targets: dict[str, str]):
-    """Build, encrypt and publish the curated table; returns ``(schema, reports)``."""
-    rows = curated_rows(spark, tables_dir)
-    sealed = encrypt_columns(rows, ADDRESS_SECRETS, current_key(cipher_keys(spark, tables_dir)))
-    reports = publish(sealed, targets, "province", count_values=PROVINCE_VALUES)
+    """Build, encrypt and publish the curated table; returns ``(schema, reports)``.
+
+    The flat rows feed both the vocabulary fit and the indexed output, so
+    they are kept for the duration of the publication instead of parsing the
+    lines twice (lost blocks are recomputed from lineage), then released.
+    """
+    flat = curated_flat(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = with_service_index(flat)
+        sealed = encrypt_columns(rows, ADDRESS_SECRETS, current_key(cipher_keys(spark, tables_dir)))
+        reports = publish(sealed, targets, "province", count_values=PROVINCE_VALUES)
+    finally:
+        flat.unpersist()
     return sealed.schema, reports
 
 

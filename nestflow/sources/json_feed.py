@@ -30,16 +30,45 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     whose name contains that text, and raises when no file matches.
     """
     reader = spark.read.options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
     if name_contains is not None:
         reader = reader.option("pathGlobFilter", f"*{name_contains}*")
-    df = reader.json(path)
+    if schema is None:
+        schema = _case_unique(_infer(spark, reader, path))
+    df = reader.schema(schema).json(path)
     if name_contains is not None and not df.inputFiles():
         raise FileNotFoundError(f"no file under {path} has a name containing {name_contains!r}")
     return df
 
 
+def _infer(spark: SparkSession, reader, path: str) -> T.StructType:
+    """Infer the files' schema with case-sensitive names, so keys such as ``placeId`` and
+    ``PlaceId`` are told apart during inference."""
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        return reader.json(path).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+
+
+def _case_unique(dt: T.DataType) -> T.DataType:
+    """Keep one field per case-insensitive name at every level, preferring a name that starts
+    in lower case; the file reader still matches keys exactly, so the other spelling reads as
+    absent."""
+    if isinstance(dt, T.StructType):
+        chosen: dict[str, T.StructField] = {}
+        for f in dt.fields:
+            key = f.name.lower()
+            if key not in chosen or (f.name[:1].islower() and not chosen[key].name[:1].islower()):
+                chosen[key] = f
+        keep = {id(f) for f in chosen.values()}
+        return T.StructType([T.StructField(f.name, _case_unique(f.dataType), f.nullable)
+                             for f in dt.fields if id(f) in keep])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_case_unique(dt.elementType), dt.containsNull)
+    return dt
+
+
 # Line kinds
 BLANK, EMPTY, OBJECT, ARRAY, OTHER = "blank", "empty", "object", "array", "other"
 

@@ -104,3 +104,21 @@ def test_saved_vocabulary_columns(spark, sf001):
     out = vocabulary.apply_saved_vocabulary(spark, sf001)
     assert out.columns == ["placeId", "brand", "pulled_at", "handoverServices", "handoverServices_index"]
     assert out.where("pulled_at < timestamp'2026-09-01 00:00:00'").count() == 0
+
+
+@pytest.mark.parametrize("name", ["drop_opening_hours", "label_brand", "closures_empty_to_null",
+                                  "explode_services", "records_with_province"])
+def test_single_operator_jobs(spark, sf001, name):
+    from nestflow.plans import basics
+    assert_same(getattr(basics, name)(spark, sf001), duck(sf001), reference_sql(name))
+
+
+def test_curated_row_count_and_index(spark, sf0001):
+    from nestflow.plans import basics, publish
+    flat = publish.curated_flat(spark, sf0001)
+    assert basics.curated_row_count(spark, sf0001).first().rows == flat.count()
+    idx = basics.index_services(spark, sf0001)
+    from nestflow.operators.encoding import fit_vocabulary as fit
+    vocab = fit(flat, "handoverServices").count()
+    assert idx.where(f"handoverServices_index < 0 or handoverServices_index > {vocab}").count() == 0
+    assert idx.where("handoverServices is null and handoverServices_index != " + str(vocab)).count() == 0
