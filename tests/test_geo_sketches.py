@@ -152,3 +152,40 @@ def test_fuzzy_duplicates_on_built_rows(spark, tmp_path):
     out = geo.fuzzy_duplicate_places(spark, str(folder)).collect()
     assert [(r.placeId_a, r.placeId_b) for r in out] == [(1, 2)]
     assert out[0].same_house_number and out[0].distance_m < 20
+
+
+def _feed_of_points(spark, folder, points):
+    """A place_feed table holding one active, latest row per (placeId, brand, lat, lon)."""
+    import datetime as dt
+    from nestflow.sources.schemas import PLACE_SCHEMA
+    t = dt.datetime(2026, 9, 1, 5, 0)
+    rows = [(pid, None, None, None, "OPEN", None, None, None, {"latitude": la, "longitude": lo}, None, None, None,
+             True, None, [], brand, "f.json", t, t) for pid, brand, la, lo in points]
+    schema = PLACE_SCHEMA.add("brand", "string").add("source_file", "string").add("pulled_at", "timestamp") \
+        .add("ingested_at", "timestamp")
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "place_feed.parquet"))
+    return str(folder)
+
+
+def test_hub_spot_radius_and_nearest_brute_force(spark, tmp_path):
+    # Made-up points: a hub of 40 places of two brands at one spot, plus scattered places.
+    rng = np.random.default_rng(11)
+    pts = [(i, "ab"[i % 2], 50.5, 4.5) for i in range(1, 41)]
+    pts += [(100 + i, "abc"[i % 3], float(np.float32(50.5 + rng.normal(0, 0.01))),
+             float(np.float32(4.5 + rng.normal(0, 0.015)))) for i in range(60)]
+    pts = [(i, b, float(np.float32(la)), float(np.float32(lo))) for i, b, la, lo in pts]
+    tables = _feed_of_points(spark, tmp_path, pts)
+
+    def hav(p, q):
+        p1, p2 = math.radians(p[2]), math.radians(q[2])
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(q[3] - p[3]) / 2) ** 2
+        return 2 * 6371000 * math.asin(min(1, math.sqrt(a)))
+
+    within = {r.placeId: (r.neighbours, r.same_brand_neighbours) for r in geo.places_within_radius(spark, tables).collect()}
+    for p in pts:
+        near = [q for q in pts if q[0] != p[0] and hav(p, q) <= 1000]
+        assert within[p[0]] == (len(near), sum(q[1] == p[1] for q in near))
+    nearest = {r.placeId: (r.nearest_placeId, round(r.distance_m, 3)) for r in geo.nearest_other_brand(spark, tables).collect()}
+    for p in pts:
+        best = min((round(hav(p, q), 6), q[0]) for q in pts if q[1] != p[1])
+        assert nearest[p[0]][0] == best[1] and abs(nearest[p[0]][1] - best[0]) < 1e-3
