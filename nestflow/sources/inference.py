@@ -55,7 +55,7 @@ def record_paths(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.try_variant_get(F.try_parse_json("raw"), "$", "map<string,variant>").alias("mv"),
             F.from_json("raw", "map<string,string>").alias("mr"))
         kv = parsed.select("rid", *keep, "prefix", "mr", F.explode("mv").alias("key", "value"))
-        text = F.element_at(F.col("mr"), F.col("key"))
+        text = F.try_element_at(F.col("mr"), F.col("key"))
         path = F.when(F.col("prefix") == "", F.col("key")).otherwise(F.concat_ws(".", "prefix", "key"))
         kv = kv.select("rid", *keep, path.alias("path"), "value", text.alias("text"),
                        _value_kind(F.col("value"), text).alias("kind"))
@@ -67,7 +67,7 @@ def record_paths(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                          F.posexplode(F.try_variant_get("value", "$", "array<variant>")).alias("i", "v"))
                  .where(variant_kind(F.col("v")) == "object")
                  .select("rid", *keep, F.concat(F.col("path"), F.lit("[]")).alias("prefix"),
-                         F.element_at(F.col("texts"), F.col("i") + 1).alias("raw")))
+                         F.try_element_at(F.col("texts"), F.col("i") + 1).alias("raw")))
         # Each level is kept so the next one, and the final union, parse it only once;
         # lost blocks are recomputed from lineage.
         frontier = nested_objects.unionByName(elems).persist(StorageLevel.MEMORY_AND_DISK)

@@ -117,3 +117,15 @@ def test_read_json_files(spark, tmp_path):
     assert dict(inferred.dtypes)["placeId"] == "bigint"
     with pytest.raises(FileNotFoundError):
         read_json(spark, str(folder), schema=schema_for_brand(), name_contains="dats")
+
+
+def test_json_reader_edge_cases(spark, tmp_path):
+    folder = tmp_path / "edge"
+    folder.mkdir()
+    (folder / "a.json").write_text('[{"id":1},{"id":2}]\n[]\n{"id":"x","p":1000}\n{"ID":1,"p":"a"}\n{"id":1\n{"id":2}\n')
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("p", T.StringType())])
+    key = (lambda t: (t[0] is None, t[0] or 0, t[1] or ""))
+    got = sorted(((r.id, r.p) for r in read_json(spark, str(folder), schema=schema).collect()), key=key)
+    assert got == sorted([(1, None), (2, None), (None, "1000"), (None, "a"), (None, None), (2, None)],
+                         key=key)

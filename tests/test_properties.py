@@ -89,3 +89,20 @@ def test_encryption_plan_has_no_python(spark, sf0001):
     from nestflow.plans import publish
     plan = _plan(publish.encrypt_address(spark, sf0001))
     assert "EvalPython" not in plan
+
+
+def test_fernet_specification_vector(spark):
+    """The example of the public Fernet specification (its key is published, not a secret)."""
+    from nestflow.functions import fernet
+    key = spark.createDataFrame([("cw_0x689RpI-jtRR7oE8h_eQsKImvJapLeSbXpwF4e4=",)], "key string")
+    token = ("gAAAAAAdwJ6wAAECAwQFBgcICQoLDA0ODy021cpGVWKZ_eEwCGM4BLLF_5CV9dOPmrhuVUPgJobwOz7Jcbmr"
+             "R64jVmpU4IwqDA==")
+    k = fernet.KeyColumns.from_keys(key)
+    df = spark.createDataFrame([("hello",)], "t string")
+    from pyspark.sql import functions as F
+    body = F.concat(F.unhex(F.lit("80")), F.unhex(F.lpad(F.hex(F.lit(499162800).cast("bigint")), 16, "0")),
+                    F.aes_encrypt(F.encode("t", "UTF-8"), k.enc_key, F.lit("CBC"), F.lit("PKCS"),
+                                  F.unhex(F.lit("000102030405060708090a0b0c0d0e0f"))))
+    assert df.select(fernet.seal(body, k).alias("x")).first().x == token
+    back = decrypt_columns(spark.createDataFrame([(token,)], "v string"), ["v"], key).first().v
+    assert back == "hello"
