@@ -61,7 +61,10 @@ def place_features(feed: DataFrame) -> DataFrame:
                .groupBy("placeId").agg(F.count(F.lit(1)).cast("double").alias("rows"),
                                        F.count_distinct(utc_date("pulled_at")).cast("double").alias("pulls"),
                                        F.count_distinct("sourceStatus").cast("double").alias("statuses")))
-    return now.join(history, "placeId")
+    joined = now.join(history, "placeId")
+    # Missing values become -1, so every numeric feature is a finite number.
+    return joined.select(*[F.coalesce(F.nanvl(F.col(c), F.lit(-1.0)), F.lit(-1.0)).alias(c) if c in NUMERIC
+                           else F.col(c) for c in joined.columns])
 
 
 CATEGORICAL = ("brand", "place_type", "ensign", "status", "province")
@@ -144,6 +147,8 @@ def place_status_forecast(spark: SparkSession, tables_dir: str, horizon_days: in
     labelled = (feats.where(F.col("to_end") > horizon_days)
                 .withColumn("y", (closing | missing_next).cast("double")))
     numeric = ["age_pulls", "age_days", "gap", "not_open_so_far", "active", "n_closures"]
+    feats = feats.fillna(-1.0, subset=numeric)
+    labelled = labelled.fillna(-1.0, subset=numeric)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in ("brand", "status", "place_type")]
     encoder = OneHotEncoder(inputCols=["brand_i", "status_i", "place_type_i"],
                             outputCols=["brand_v", "status_v", "place_type_v"], handleInvalid="keep")
