@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestflow.sources.schemas import PLACE_SCHEMA
+from nestflow.sources.schemas import schema_for_brand
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -104,7 +104,7 @@ def brand_of_file(source_file) -> Column:
     return F.substring_index(c, "_", 1)
 
 
-def records_of_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA, body: str = "body") -> DataFrame:
+def records_of_lines(lines: DataFrame, schema: T.StructType | None = None, body: str = "body") -> DataFrame:
     """Explode each line into its records under ``schema`` as a ``record`` struct column.
 
     Blank lines give nothing, ``[]`` gives nothing, objects one record, arrays
@@ -114,6 +114,7 @@ def records_of_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA, body
     ``from_json`` returns NULL for malformed text and for arrays holding
     anything but objects.
     """
+    schema = schema if schema is not None else schema_for_brand()
     staged = lines.select("*", trim_json_ws(body).alias("_t"),
                           F.from_json(F.col(body), T.ArrayType(schema), STRICT_JSON).alias("_p"))
     t, p = F.col("_t"), F.col("_p")
@@ -127,8 +128,9 @@ def records_of_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA, body
     return staged.select(*[F.col(c) for c in lines.columns], F.explode(recs).alias("record"))
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType = PLACE_SCHEMA) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Records of raw feed lines with their ``line_id``, ``brand``, ``source_file`` and ``landed_at``."""
+    schema = schema if schema is not None else schema_for_brand()
     recs = records_of_lines(lines.select("line_id", "source_file", "landed_at", "body"), schema)
     return recs.select("line_id", *[F.col("record").getField(f.name).alias(f.name) for f in schema.fields],
                        brand_of_file("source_file").alias("brand"), "source_file", "landed_at")

@@ -45,7 +45,7 @@ CLOSURE = T.StructType([
     T.StructField("till", T.StringType()),
 ])
 
-_ALL_FIELDS = [
+_ALL_FIELDS = (
     T.StructField("placeId", T.IntegerType()),
     T.StructField("ensign", ENSIGN),
     T.StructField("commercialName", T.StringType()),
@@ -61,10 +61,11 @@ _ALL_FIELDS = [
     T.StructField("isActive", T.BooleanType()),
     T.StructField("placeSearchOpeningHours", T.ArrayType(OPENING_HOURS)),
     T.StructField("temporaryClosures", T.ArrayType(CLOSURE)),
-]
+)
 
 #: The full place record, used for clp, okay, cogo and for reading all feeds at once.
-PLACE_SCHEMA = T.StructType(_ALL_FIELDS)
+#: (``StructType.add`` changes a schema in place; call ``schema_for_brand()`` for a private copy.)
+PLACE_SCHEMA = T.StructType(list(_ALL_FIELDS))
 
 #: Record field names in schema order.
 RECORD_FIELDS = tuple(f.name for f in _ALL_FIELDS)
@@ -77,9 +78,9 @@ _ABSENT = {
 
 
 def schema_for_brand(brand: str | None = None) -> T.StructType:
-    """Return the declared record schema of ``brand`` (the full one by default)."""
+    """Return a new copy of the declared record schema of ``brand`` (the full one by default)."""
     absent = _ABSENT.get(brand or "", ())
-    return T.StructType([f for f in _ALL_FIELDS if f.name not in absent])
+    return T.StructType([T.StructField(f.name, f.dataType, f.nullable) for f in _ALL_FIELDS if f.name not in absent])
 
 
 def check_brand(brand: str) -> str:

@@ -132,7 +132,7 @@ def test_fuzzy_duplicates_on_built_rows(spark, tmp_path):
     # Made-up places for the test: 1 and 2 are one shop under two banners (2 has swapped
     # coordinates and spacing/case differences); 3 is a different shop next door; 4 is far away.
     import datetime as dt
-    from nestflow.sources.schemas import PLACE_SCHEMA
+    from nestflow.sources.schemas import schema_for_brand
     t = dt.datetime(2026, 9, 1, 5, 0)
     rows = [
         (1, (1, "Prijsbaak"), "Prijsbaak Zuidmarkt", (50.8466, 4.3528), ("Grote Markt", "12", "1000")),
@@ -145,7 +145,7 @@ def test_fuzzy_duplicates_on_built_rows(spark, tmp_path):
              {"streetName": a[0], "houseNumber": a[1], "postalcode": a[2], "cityName": None, "countryName": None,
               "countryCode": "BE"}, None, None, True, None, [], "clp", "f.json", t, t)
             for pid, ens, name, geo_, a in rows]
-    schema = PLACE_SCHEMA.add("brand", "string").add("source_file", "string").add("pulled_at", "timestamp") \
+    schema = schema_for_brand().add("brand", "string").add("source_file", "string").add("pulled_at", "timestamp") \
         .add("ingested_at", "timestamp")
     folder = tmp_path / "tables"
     spark.createDataFrame(full, schema).write.parquet(str(folder / "place_feed.parquet"))
@@ -157,11 +157,11 @@ def test_fuzzy_duplicates_on_built_rows(spark, tmp_path):
 def _feed_of_points(spark, folder, points):
     """A place_feed table holding one active, latest row per (placeId, brand, lat, lon)."""
     import datetime as dt
-    from nestflow.sources.schemas import PLACE_SCHEMA
+    from nestflow.sources.schemas import schema_for_brand
     t = dt.datetime(2026, 9, 1, 5, 0)
     rows = [(pid, None, None, None, "OPEN", None, None, None, {"latitude": la, "longitude": lo}, None, None, None,
              True, None, [], brand, "f.json", t, t) for pid, brand, la, lo in points]
-    schema = PLACE_SCHEMA.add("brand", "string").add("source_file", "string").add("pulled_at", "timestamp") \
+    schema = schema_for_brand().add("brand", "string").add("source_file", "string").add("pulled_at", "timestamp") \
         .add("ingested_at", "timestamp")
     spark.createDataFrame(rows, schema).write.parquet(str(folder / "place_feed.parquet"))
     return str(folder)
