@@ -12,6 +12,8 @@ def test_province_filter_prunes_partitions(spark, sf0001, tmp_path):
     back = publish.write_partitioned_by_province(spark, sf0001, target)
     chosen = back.where(F.col("province") == "Luik")
     plan = chosen._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(province" in plan and "Luik" in plan
-    assert chosen.count() == back.where("province = 'Luik'").count()
-    assert chosen.inputFiles() and all("province=Luik" in f for f in chosen.inputFiles())
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    partition_filters = scan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    data_filters = scan.split("DataFilters: [", 1)[1].split("]", 1)[0]
+    assert "Luik" in partition_filters and "province" not in data_filters
+    assert chosen.count() == back.where("province = 'Luik'").count() > 0
