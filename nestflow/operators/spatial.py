@@ -78,8 +78,10 @@ def nearest_other(points: DataFrame, group_col: str, levels_deg=(0.01, 0.04, 0.1
     ladder of grids and a point is settled only once nothing outside the
     searched block can be closer.
     """
-    base = points.select(F.col(id_col).alias("id"), F.col(group_col).alias("g"),
-                         F.col(lat).alias("la"), F.col(lon).alias("lo"))
+    # The points are read by every level: materialise them once rather than
+    # re-deriving them (and whatever produced them) per level.
+    base = cut_lineage(points.select(F.col(id_col).alias("id"), F.col(group_col).alias("g"),
+                                     F.col(lat).alias("la"), F.col(lon).alias("lo")), "nearest-points")
     pending = base
     settled = []
     for i, size in enumerate(levels_deg):
@@ -93,19 +95,21 @@ def nearest_other(points: DataFrame, group_col: str, levels_deg=(0.01, 0.04, 0.1
         j = a.join(b, (F.col("a_cy") == F.col("k_cy")) & (F.col("a_cx") == F.col("k_cx"))
                    & (F.col("a_g") != F.col("b_g")))
         d = haversine_m(F.col("a_la"), F.col("a_lo"), F.col("b_la"), F.col("b_lo"))
-        best = (j.groupBy("a_id", "a_g", "a_la")
+        best = (j.groupBy("a_id")
                 .agg(F.min(F.struct(d.alias("distance_m"), F.col("b_id").alias("nearest_id"),
                                     F.col("b_g").alias("nearest_group"))).alias("m")))
-        bound = F.lit(float("inf")) if last else _outside_block_bound(F.col("a_la"), size)
-        found = best.where(F.col("m.distance_m") <= bound).select(
-            F.col("a_id").alias("id"), F.col("a_g").alias("g"), "m.nearest_id", "m.nearest_group", "m.distance_m")
-        # Each level is materialised in the checkpoint folder: the next level
-        # reads it instead of re-deriving every earlier level.
-        found = cut_lineage(found)
-        settled.append(found)
+        bound = F.lit(float("inf")) if last else _outside_block_bound(F.col("la"), size)
+        # One table per level holds both outcomes: the settled points with their answer
+        # and the points still pending.  Materialising it in the checkpoint folder keeps
+        # each level's plan short (the next level reads it instead of re-deriving).
+        level = cut_lineage(
+            pending.join(best, pending["id"] == best["a_id"], "left")
+            .select("id", "g", "la", "lo", "m", F.coalesce(F.col("m.distance_m") <= bound, F.lit(False)).alias("done")),
+            "nearest-level")
+        settled.append(level.where("done").select("id", "g", "m.nearest_id", "m.nearest_group", "m.distance_m"))
         if last:
             break
-        pending = cut_lineage(pending.join(found.select("id"), "id", "left_anti"))
+        pending = level.where(~F.col("done")).select("id", "g", "la", "lo")
         if pending.isEmpty():
             break
     out = settled[0]
