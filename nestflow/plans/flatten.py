@@ -1,4 +1,8 @@
-"""Flattening jobs over the parsed place records."""
+"""Flattening jobs over the parsed place records.
+
+Exploding multiplies rows, so the input is spread over all task slots first
+when it arrives in fewer splits than that (a no-op for large inputs).
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.operators.nested import expand_structs, explode_with_position, flatten, flatten_once
+from nestflow.runtime import spread
 from nestflow.sources.tables import place_feed
 
 KEEP = ("sellingPartners",)
@@ -14,13 +19,13 @@ KEEP = ("sellingPartners",)
 def flatten_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fully flattened place records: structs expanded in place, every array but
     ``sellingPartners`` exploded (sibling arrays multiply), landing columns kept."""
-    return flatten(place_feed(spark, tables_dir), keep=KEEP)
+    return flatten(spread(place_feed(spark, tables_dir)), keep=KEEP)
 
 
 def flatten_one_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flattening pass: structs expanded, arrays exploded once; array elements
     that are structs stay struct columns."""
-    return flatten_once(place_feed(spark, tables_dir), keep=KEEP)
+    return flatten_once(spread(place_feed(spark, tables_dir)), keep=KEEP)
 
 
 def expand_address(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +36,6 @@ def expand_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explode_opening_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per opening-hours entry with its 0-based position; records without
     entries give one row with NULL ``pos`` and ``entry``."""
-    feed = place_feed(spark, tables_dir).select("placeId", "brand", "pulled_at", "placeSearchOpeningHours")
+    feed = spread(place_feed(spark, tables_dir).select("placeId", "brand", "pulled_at", "placeSearchOpeningHours"))
     out = explode_with_position(feed, "placeSearchOpeningHours", "pos", "entry")
     return out.select("placeId", "brand", "pulled_at", F.col("pos").cast("int"), "entry")

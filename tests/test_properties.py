@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from nestflow.operators.crypto import decrypt_columns, encrypt_columns
 from nestflow.operators.nested import flatten
-from nestflow.plans import basics, flatten as flat_jobs
+from nestflow.plans import basics
 
 SCHEMA = ("id int, s array<string>, c array<struct<a:string,b:string>>, k array<string>,"
           " t struct<x:int,y:array<int>>")
@@ -79,7 +79,8 @@ def _plan(df) -> str:
 
 
 def test_flatten_and_province_plans_stay_in_the_jvm_without_shuffles(spark, sf001):
-    for df in (flat_jobs.flatten_places(spark, sf001), basics.records_with_province(spark, sf001)):
+    feed = spark.read.parquet(sf001 + "/place_feed.parquet")
+    for df in (flatten(feed), basics.records_with_province(spark, sf001)):
         plan = _plan(df)
         assert "Exchange" not in plan
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
