@@ -31,6 +31,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 def test_parse_rules(spark):
+    # Made-up feed lines for the test, including deliberately broken JSON.
     bodies = ['{"placeId": 1, "branchId": 7, "isActive": "yes"}',
               '[{"placeId": 2}, {"placeId": 3}]', "[]", "   ", '{"placeId": 4',
               '  "placeId": 5,', '{"PlaceId": 6, "commercialName": "x", "extra": 1}',
@@ -46,6 +47,7 @@ def test_parse_rules(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up feed lines for the test, each broken in one deliberate way.
     bodies = ['{"placeId": 1}', "not json", "[]", '{"name": 1}', '{"placeId": null}',
               '{"placeId": "12"}', '{"placeId": 0}', '{"placeId": 2, "commercialName": 5}',
               '{"placeId": 3, "geoCoordinates": {"latitude": 50, "longitude": 4.5}}',
@@ -68,6 +70,7 @@ def test_quarantine_job_partitions_every_line(spark, sf001):
 
 
 def test_infer_schema_types(spark):
+    # Made-up records for the test; the last line is deliberately not JSON.
     bodies = ['{"a": 1, "b": 1.5, "c": true, "d": {"e": "x"}, "f": [{"g": 1}], "h": null, "m": 1}',
               '{"a": 2, "b": 2, "c": false, "f": [], "h": null, "m": "1", "i": [1, 2]}', "{oops"]
     from nestflow.sources.inference import inferred_type, line_records, record_paths
@@ -120,6 +123,7 @@ def test_read_json_files(spark, tmp_path):
 
 
 def test_json_reader_edge_cases(spark, tmp_path):
+    # Made-up JSON lines for the test, one of them deliberately truncated.
     folder = tmp_path / "edge"
     folder.mkdir()
     (folder / "a.json").write_text('[{"id":1},{"id":2}]\n[]\n{"id":"x","p":1000}\n{"ID":1,"p":"a"}\n{"id":1\n{"id":2}\n')

@@ -56,6 +56,7 @@ def test_expand_address_keeps_other_columns(spark, sf001):
 
 
 def test_flatten_edge_cases(spark):
+    # Made-up nested records for the test.
     df = spark.createDataFrame(
         [(1, ["A", "A", None], [[1, 2], [], [3]], {"k": "v"}, ["p"], {"sellingPartners": ["x", "y"]}),
          (2, [], None, None, [], None)],

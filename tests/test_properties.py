@@ -61,6 +61,7 @@ def test_decryption_inverts_encryption(spark, values):
 @SETTINGS
 @given(st.integers(0, 99), st.integers(1, 255))
 def test_any_changed_token_byte_is_rejected(spark, position, flip):
+    # A made-up key and a deliberately corrupted token, for the test only.
     key = spark.createDataFrame([(base64.urlsafe_b64encode(bytes(range(32))).decode(),)], "key string")
     token = encrypt_columns(spark.createDataFrame([("Chaussée d’Ixelles",)], "v string"), ["v"], key).first().v
     raw = bytearray(base64.urlsafe_b64decode(token))

@@ -84,6 +84,7 @@ def test_rotate_and_tamper(spark, sf0001):
     assert back.exceptAll(plain).count() == 0
     with pytest.raises(Exception):
         pub.rotate_address_key(rotated, keys, 3).collect()
+    # Deliberately corrupted tokens, made up for the test.
     tok = F.col("address_streetName")
     flipped = F.when(F.substring(tok, 30, 1) == "A", F.lit("B")).otherwise(F.lit("A"))
     tampered = rotated.withColumn("address_streetName",
