@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pytest
@@ -13,7 +12,6 @@ from nestflow.operators.graph import connected_components
 from nestflow.operators.kmeans import kmeans
 from nestflow.operators.spatial import nearest_other, neighbour_pairs
 from nestflow.plans import geo, history, reference_sql, sketches
-from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
 JOBS = {

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.crypto import current_key, decrypt_columns
 from nestflow.plans import publish as pub
-from nestflow.sinks.parquet import PublishError, publish, read_partitioned, write_partitioned
-from nestflow.sources.tables import cipher_keys, place_feed
+from nestflow.sinks.parquet import PublishError, publish, write_partitioned
+from nestflow.sources.tables import cipher_keys
 
 
 def token_length(nbytes: int) -> int:
