@@ -21,3 +21,11 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), duck(sf001), reference_sql(name))
+
+
+def test_publications_match_reference_sql(spark, sf001):
+    from nestflow.plans import publish, state_tables
+    con = duck(sf001)
+    assert_same(publish.write_partitioned_by_province(spark, sf001), con, reference_sql("latest_with_province"))
+    assert_same(state_tables.refresh_changed_provinces(spark, sf001), con, reference_sql("latest_with_province"))
+    assert_same(publish.publish_two_sinks(spark, sf001), con, reference_sql("published_to_two_sinks"))
