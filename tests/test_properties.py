@@ -108,3 +108,17 @@ def test_fernet_specification_vector(spark):
     assert df.select(fernet.seal(body, k).alias("x")).first().x == token
     back = decrypt_columns(spark.createDataFrame([(token,)], "v string"), ["v"], key).first().v
     assert back == "hello"
+
+
+def _read_schema(df) -> str:
+    plan = _plan(df)
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    return scan.split("ReadSchema: ", 1)[1]
+
+
+def test_scans_read_only_the_needed_columns(spark, sf001):
+    from nestflow.plans import history, postal
+    assert _read_schema(history.late_rows_report(spark, sf001)) == \
+        "struct<brand:string,pulled_at:timestamp,ingested_at:timestamp>"
+    assert _read_schema(postal.places_per_province(spark, sf001)) == \
+        "struct<placeId:int,address:struct<postalcode:string>>"
