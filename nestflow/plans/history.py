@@ -256,3 +256,26 @@ def place_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_version.select(
         "placeId", "version", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
         *[F.col("t").getField(c).alias(c) for c in TRACKED])
+
+
+def feed_volume_anomalies(spark: SparkSession, tables_dir: str, window_pulls: int = 7,
+                          tolerance: float = 0.3) -> DataFrame:
+    """Per brand and pull day: rows and distinct places against the brand's average over its
+    previous ``window_pulls`` pull days, flagged when either departs by more than ``tolerance``.
+
+    An alert for broken or partial feeds.  The window runs over one row per
+    brand and day (a small table), after map-side-combined counts.
+    """
+    feed = place_feed(spark, tables_dir).withColumn("pull_date", utc_date("pulled_at"))
+    per_place = feed.groupBy("brand", "pull_date", "placeId").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_place.groupBy("brand", "pull_date").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count("placeId").alias("places"))
+    w = Window.partitionBy("brand").orderBy("pull_date").rowsBetween(-window_pulls, -1)
+    out = per_day.select("*", F.avg("rows").over(w).alias("trailing_rows"),
+                         F.avg("places").over(w).alias("trailing_places"))
+    rows_ratio = F.col("rows") / F.col("trailing_rows")
+    places_ratio = F.col("places") / F.col("trailing_places")
+    off = (F.abs(rows_ratio - 1) > tolerance) | (F.abs(places_ratio - 1) > tolerance)
+    return out.select("brand", "pull_date", "rows", "places", "trailing_rows", "trailing_places",
+                      rows_ratio.alias("rows_ratio"), places_ratio.alias("places_ratio"),
+                      F.coalesce(off, F.lit(False)).alias("anomaly"))

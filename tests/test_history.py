@@ -53,3 +53,23 @@ def test_opening_hours_changes_and_churn_run(spark, sf001):
     ch = history.churn_by_province_week(spark, sf001)
     assert ch.where("dayofweek(week) != 2").count() == 0
     assert ch.select(F.sum("openings") + F.sum("disappearances")).first()[0] > 0
+
+
+def test_feed_volume_anomalies_brute_force(spark, sf001):
+    out = {(r.brand, r.pull_date): r for r in history.feed_volume_anomalies(spark, sf001).collect()}
+    feed = spark.read.parquet(sf001 + "/place_feed.parquet").select(
+        "brand", F.to_date("pulled_at").alias("d"), "placeId").toPandas()
+    days = (feed.groupby(["brand", "d"]).agg(rows=("placeId", "size"), places=("placeId", "nunique"))
+            .reset_index().sort_values(["brand", "d"]))
+    for brand, g in days.groupby("brand"):
+        g = g.reset_index(drop=True)
+        for i, row in g.iterrows():
+            prev = g.iloc[max(0, i - 7):i]
+            got = out[(brand, row.d)]
+            assert (got.rows, got.places) == (row.rows, row.places)
+            if len(prev) == 0:
+                assert got.trailing_rows is None and not got.anomaly
+                continue
+            tr, tp = prev.rows.mean(), prev.places.mean()
+            assert abs(got.trailing_rows - tr) < 1e-9 and abs(got.trailing_places - tp) < 1e-9
+            assert got.anomaly == bool(abs(row.rows / tr - 1) > 0.3 or abs(row.places / tp - 1) > 0.3)
