@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestflow.functions.dates import hhmm_minutes, iso_date, utc_date
+from nestflow.functions.dates import hhmm_minutes, iso_date, iso_weekday, utc_date
 from nestflow.functions.postal import province_of, trim_ws
 from nestflow.functions.text import clean_label
 from nestflow.operators.latest import latest_by_key, latest_place_rows
@@ -174,3 +174,25 @@ def closure_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.select(F.col("m.brand").alias("brand"), "placeId", F.col("c_from").alias("closed_from"),
                         F.col("c_till").alias("closed_till"), listed.alias("first_listed"),
                         F.datediff("c_from", listed).cast("int").alias("lead_days"))
+
+
+def opening_hours_by_province(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Typical opening and closing times per province, ISO weekday and place type, from the
+    hours each place announces in its latest record.
+
+    Entries count when open for the day with both times set and a valid date;
+    times are minutes after midnight.  ``median_opens``/``median_closes`` are
+    ``percentile_approx`` medians (exact below ``accuracy`` values per group).
+    """
+    rows = _latest_with_province(spark, tables_dir, ["placeType", "placeSearchOpeningHours"])
+    e = rows.select("placeId", "province", F.col("placeType.longName").alias("place_type"),
+                    F.explode("placeSearchOpeningHours").alias("e"))
+    day = iso_date(F.col("e.date"))
+    ok = (F.col("e.isOpenForTheDay") == F.lit(True)) & day.isNotNull() & F.col("e.opens").isNotNull() \
+        & F.col("e.closes").isNotNull()
+    vals = e.where(ok).select("placeId", "province", "place_type", iso_weekday(day).alias("weekday"),
+                              hhmm_minutes(F.col("e.opens")).alias("o"), hhmm_minutes(F.col("e.closes")).alias("c"))
+    return vals.groupBy("province", "weekday", "place_type").agg(
+        F.count_distinct("placeId").alias("places"), F.count(F.lit(1)).alias("entries"),
+        F.percentile_approx("o", 0.5, accuracy).cast("double").alias("median_opens"),
+        F.percentile_approx("c", 0.5, accuracy).cast("double").alias("median_closes"))

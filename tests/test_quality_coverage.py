@@ -68,3 +68,36 @@ def test_open_places_and_by_day_run(spark, sf001):
     assert out.count() > 0
     by_day = coverage.closures_by_province_day(spark, sf001)
     assert by_day.where("closed_places <= 0").count() == 0
+
+
+def test_opening_hours_by_province_brute_force(spark, sf001):
+    import math
+    from nestflow.plans.quality import latest
+    out = {(r.province, r.weekday, r.place_type): r for r in coverage.opening_hours_by_province(spark, sf001).collect()}
+    rows = latest(spark, sf001, ["placeType", "placeSearchOpeningHours"]).collect()
+    from nestflow.functions.postal import province_of
+    prov = {r.placeId: r.p for r in latest(spark, sf001, ["address"]).select(
+        "placeId", province_of(F.col("address.postalcode")).alias("p")).collect()}
+    import datetime as dt
+    import re
+    groups = {}
+    for r in rows:
+        for e in r.placeSearchOpeningHours or []:
+            if not (e.isOpenForTheDay and e.opens is not None and e.closes is not None and e.date
+                    and re.fullmatch(r"\d{4}-\d{2}-\d{2}", e.date)):
+                continue
+            try:
+                d = dt.date.fromisoformat(e.date)
+            except ValueError:
+                continue
+            key = (prov[r.placeId], d.isoweekday(), r.placeType.longName if r.placeType else None)
+            groups.setdefault(key, []).append((r.placeId, e.opens // 100 * 60 + e.opens % 100,
+                                               e.closes // 100 * 60 + e.closes % 100))
+    assert set(groups) == set(out)
+    for key, vals in groups.items():
+        got = out[key]
+        n = len(vals)
+        opens = sorted(v[1] for v in vals)
+        closes = sorted(v[2] for v in vals)
+        assert got.entries == n and got.places == len({v[0] for v in vals})
+        assert got.median_opens == opens[math.ceil(0.5 * n) - 1] and got.median_closes == closes[math.ceil(0.5 * n) - 1]
