@@ -15,7 +15,11 @@ JOBS = {
     "closures_by_province_day": coverage.closures_by_province_day,
     "apply_saved_vocabulary": vocabulary.apply_saved_vocabulary,
     "expand_address": flatten.expand_address,
+    "feed_volume_anomalies": history.feed_volume_anomalies,
+    "opening_hours_by_province": coverage.opening_hours_by_province,
 }
+# Jobs that do not pick among rows tied on both times, so the odd tables compare exactly too.
+TIE_FREE = ("apply_saved_vocabulary", "expand_address", "feed_volume_anomalies")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -23,6 +27,11 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), duck(sf001), reference_sql(name))
 
 
+@pytest.mark.parametrize("name", TIE_FREE)
+def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), duck(odd), reference_sql(name))
+
+
 def test_publications_match_reference_sql(spark, sf001):
     from nestflow.plans import publish, state_tables
     con = duck(sf001)
