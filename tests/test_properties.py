@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nestflow.operators.crypto import decrypt_columns, encrypt_columns
 from nestflow.operators.nested import flatten
@@ -122,3 +124,59 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
         "struct<brand:string,pulled_at:timestamp,ingested_at:timestamp>"
     assert _read_schema(postal.places_per_province(spark, sf001)) == \
         "struct<placeId:int,address:struct<postalcode:string>>"
+
+
+def _province_rule(code):
+    """The lookup rule written out in Python, for comparison."""
+    from nestflow.functions.postal import PROVINCE_RANGES
+    if code is None:
+        return None
+    t = code.strip(" \t\n\r\f\v")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body or not all(c in "0123456789" for c in body):
+        return None
+    value = int(t)
+    for lo, hi, label in PROVINCE_RANGES:
+        if lo <= value <= hi:
+            return label
+    return None
+
+
+codes = st.one_of(st.none(), st.text(alphabet=" \t+-0123456789L", max_size=8),
+                  st.integers(-20000, 20000).map(str), st.integers(0, 99999).map(lambda v: f" {v:05d} "))
+
+
+@SETTINGS
+@given(st.lists(codes, min_size=1, max_size=30))
+def test_province_lookup_matches_the_rule(spark, values):
+    from nestflow.functions.postal import province_of
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, code string")
+    got = {r.i: r.p for r in df.select("i", province_of(F.col("code")).alias("p")).collect()}
+    assert got == {i: _province_rule(v) for i, v in enumerate(values)}
+
+
+dates = st.dates(min_value=dt.date(2026, 1, 1), max_value=dt.date(2026, 3, 1))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 3), dates, st.integers(0, 6)), min_size=1, max_size=15))
+def test_closure_merge_matches_brute_force(spark, closures):
+    from nestflow.plans.coverage import merged_closures
+    rows = [(pid, "clp", None, [(start.isoformat(), (start + dt.timedelta(days=length)).isoformat())])
+            for pid, start, length in closures]
+    schema = ("placeId int, brand string, pulled_at timestamp,"
+              " temporaryClosures array<struct<`from`:string,till:string>>")
+    got = sorted((r.placeId, r.closed_from, r.closed_till, r.n_announcements)
+                 for r in merged_closures(spark.createDataFrame(rows, schema)).collect())
+    expected = []
+    for pid in sorted({c[0] for c in closures}):
+        spans = sorted({(s, s + dt.timedelta(days=n)) for p, s, n in closures if p == pid})
+        merged = []
+        for s, e in spans:
+            if merged and s <= merged[-1][1] + dt.timedelta(days=1):
+                merged[-1][1] = max(merged[-1][1], e)
+                merged[-1][2] += 1
+            else:
+                merged.append([s, e, 1])
+        expected += [(pid, s, e, n) for s, e, n in merged]
+    assert got == sorted(expected)
