@@ -1,11 +1,14 @@
 """Connected components of an edge list, as iterative DataFrame jobs.
 
-Each round every vertex takes the smallest label among itself and its
-neighbours (min-label propagation); the loop stops when a round changes no
-label.  Labels are checkpointed to the shared checkpoint folder every round,
-which keeps plans short and survives executor loss.  Each round is one join
-and one aggregation, partially combined on the map side, so a high-degree
-vertex does not gather its edges in one task.
+Each round alternates two steps that keep every component connected:
+
+* large star: every vertex hands its larger neighbours to the smallest vertex it knows;
+* small star: every vertex hands its smaller neighbours to the smallest of them.
+
+Distances shrink by halves, so a chain of n links needs about log n rounds.  The loop
+ends when a round changes nothing: then every edge links a vertex to the smallest one
+of its component.  Edges are written to the shared checkpoint folder after each step,
+which keeps plans short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -15,26 +18,33 @@ from pyspark.sql import functions as F
 
 from nestflow.runtime import cut_lineage
 
-MAX_ROUNDS = 1_000
+
+def _smallest_known(edges: DataFrame) -> DataFrame:
+    """``edges`` ``(u, v)`` with ``root``: the smallest of ``u`` and its neighbours ``v``."""
+    roots = edges.groupBy("u").agg(F.min("v").alias("root")).select(
+        F.col("u").alias("of"), F.xxhash64("u").alias("key"), F.least("u", "root").alias("root"))
+    # Joining on a hash besides the vertex gives both sides a shuffle of their own, so that
+    # adaptive execution can split the edges of a hub.
+    return edges.join(roots, (edges["u"] == roots["of"]) & (F.xxhash64(edges["u"]) == roots["key"])).select("u", "v", "root")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)``: component is the smallest vertex id reachable from the vertex.
 
-    Only vertices appearing in ``edges`` are returned.
+    Only vertices with an edge to another vertex are returned; edges with a null end are ignored.
     """
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    both = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    labels = cut_lineage(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
-                         .select(F.col("u").alias("vertex"), "label"))
-    for _ in range(MAX_ROUNDS):
-        proposals = (both.join(labels, both["v"] == labels["vertex"])
-                     .groupBy("u").agg(F.min("label").alias("nbr")))
-        new = (labels.join(proposals, labels["vertex"] == proposals["u"], "left")
-               .select("vertex", F.least(F.col("label"), F.coalesce("nbr", F.col("label"))).alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+    u, v = F.col(src), F.col(dst)
+    links = cut_lineage(edges.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = cut_lineage(_smallest_known(both).where("v > u").select(F.col("v").alias("u"), F.col("root").alias("v")).distinct(), "links")
+        small = _smallest_known(large)
+        links = cut_lineage(small.where("v != root").select(F.col("v").alias("u"), F.col("root").alias("v"))
+                            .unionByName(small.select("u", F.col("root").alias("v"))).distinct(), "links")
+    roots = links.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(roots)
