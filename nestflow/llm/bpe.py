@@ -24,6 +24,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nestflow.llm.words import ChunkCache, chunks, tokenizer_file
+from nestflow.llm.words import ChunkCache, chunks, keep_in_worker, tokenizer_file
 from nestflow.sources.tables import read_table
 
 
@@ -152,9 +153,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     null; other input columns are not carried along.
     """
     shared = docs.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_path))
+    job = uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(*shared.value)
+        encoder = keep_in_worker(job, lambda: TextEncoder(*shared.value))
         for batch in batches:
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [id_column, "ids"])

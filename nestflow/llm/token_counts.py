@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nestflow.llm.words import ChunkCache, tokenizer_file
+from nestflow.llm.words import ChunkCache, keep_in_worker, tokenizer_file
 from nestflow.sources.tables import read_table
 
 #: Pieces in the broadcast table, and pieces that each task's sketch tracks to find them.
@@ -61,9 +62,9 @@ class PieceCounter:
 
 
 def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
-    """About the ``FREQUENT`` most frequent pieces of all texts."""
-    pieces = docs.select(F.explode(F.regexp_extract_all(text_column, F.lit(PIECE), F.lit(0))).alias("piece"))
-    top = pieces.where("length(piece) <= 64").agg(F.expr(f"approx_top_k(piece, {FREQUENT}, {TRACKED})").alias("top")).first()
+    """About the ``FREQUENT`` most frequent pieces of all texts, among those that begin with a space."""
+    pieces = docs.select(F.explode(F.split(text_column, " ")).alias("word")).select(F.concat(F.lit(" "), "word").alias("piece"))
+    top = pieces.where("octet_length(piece) <= 64").agg(F.expr(f"approx_top_k(piece, {FREQUENT}, {TRACKED})").alias("top")).first()
     return [item["item"] for item in top["top"] or []]
 
 
@@ -78,10 +79,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     tokenizer = load_tokenizer(spec, is_text=True)
     frequent = {p: len(tokenizer.encode(p, add_special_tokens=False)) for p in frequent_pieces(docs, text_column)}
     shared = docs.sparkSession.sparkContext.broadcast((spec, frequent))
+    job = uuid4().hex
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_counter() -> PieceCounter:
         spec, frequent = shared.value
-        counter = PieceCounter(load_tokenizer(spec, is_text=True), frequent)
+        return PieceCounter(load_tokenizer(spec, is_text=True), frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = keep_in_worker(job, make_counter)
         for batch in batches:
             counts = [counter.count(text.as_py() or "") for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nestflow.llm.token_counts import load_tokenizer
-from nestflow.llm.words import ChunkCache, chunks, tokenizer_file
+from nestflow.llm.words import ChunkCache, chunks, keep_in_worker, tokenizer_file
 from nestflow.runtime import new_work_dir
 from nestflow.sources.tables import read_table
 
@@ -55,11 +56,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    job = uuid4().hex
     key = docs.schema[id_column].dataType.simpleString()
     end = np.array([end_id], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(load_tokenizer(shared.value, is_text=True))
+        encoder = keep_in_worker(job, lambda: ChunkEncoder(load_tokenizer(shared.value, is_text=True)))
         shard, written = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]

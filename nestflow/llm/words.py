@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
+from typing import Any
 
 #: Characters that ``str.split`` takes for white space although tokenizers keep them as symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -22,6 +24,20 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+_kept: dict[str, Any] = {}
+
+
+def keep_in_worker(key: str, make: Callable[[], Any]) -> Any:
+    """The result of ``make``, kept by this Python worker for the later tasks of a job.
+
+    ``key`` is unique to the job; another key replaces what is kept.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class ChunkCache(dict):
     """Remembers what ``compute`` gives for a chunk.
 
@@ -30,7 +46,7 @@ class ChunkCache(dict):
     bounded that way, and results never depend on what is cached.
     """
 
-    def __init__(self, compute, limit: int = 250_000, longest: int = 64):
+    def __init__(self, compute, limit: int = 500_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
