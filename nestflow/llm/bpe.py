@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from uuid import uuid4
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nestflow.llm.words import ChunkCache, chunks, keep_in_worker, tokenizer_file
+from nestflow.llm.words import ChunkCache, WordRules, chunks, keep_in_worker, tokenizer_file
 from nestflow.sources.tables import read_table
 
 
@@ -75,9 +76,10 @@ class MergeAutomaton:
             row[t] = self.arcs[seen[bits]]
         self.inner = {t: (vocab[t], row[t], k) for t, k in states.items()}
         self.final = {t.removesuffix(word_end): (vocab[t], row[t], 0) for t in order if t.endswith(word_end)}
+        # Length of the longest token that begins with the same four characters.
         self.reach: dict[str, int] = {}
         for t in (*self.inner, *self.final):
-            self.reach[t[:2]] = max(self.reach.get(t[:2], 1), len(t))
+            self.reach[t[:4]] = max(self.reach.get(t[:4], 3), len(t))
 
     def encode(self, word: str) -> list[int]:
         """Token ids of one pre-split word, given as the vocabulary's own symbols."""
@@ -85,7 +87,7 @@ class MergeAutomaton:
         final, inner, reach = self.final, self.inner, self.reach
         path: list[tuple[int, int, int]] = []  # position, token and state before it of each arc taken
         dead = set()
-        at, state, end = 0, self.start, min(n, reach.get(word[:2], 1))
+        at, state, end = 0, self.start, min(n, reach.get(word[:4], 3))
         while at < n:
             while end > at:
                 arc = final.get(word[at:]) if end == n else inner.get(word[at:end])
@@ -101,7 +103,7 @@ class MergeAutomaton:
                 continue
             path.append((at, arc[0], state))
             at, state = end, arc[2]
-            end = min(n, end + reach.get(word[end:end + 2], 1))
+            end = min(n, end + reach.get(word[end:end + 4], 3))
         return [token for _, token, _ in path]
 
 
@@ -125,19 +127,21 @@ class TextEncoder:
         self.normalizer, self.splitter, self.automaton = rules.normalizer, rules.pre_tokenizer, automaton
         self.special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
         self.marks = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))).join("()"))
-        self.words = ChunkCache(automaton.encode)
+        self.rules = WordRules(rules)
         self.ids = ChunkCache(self._chunk)
 
     def _plain(self, text: str) -> list[int]:
         if self.normalizer:
             text = self.normalizer.normalize_str(text)
-        return [i for word, _ in self.splitter.pre_tokenize_str(text) for i in self.words[word]]
+        return [i for word, _ in self.splitter.pre_tokenize_str(text) for i in self.automaton.encode(word)]
 
     def _chunk(self, chunk: str) -> bytes:
+        if parts := self.rules.parts(chunk):
+            return b"".join([self.ids[p] for p in parts])
         ids: list[int] = []
         for part in self.marks.split(chunk):
             ids += [self.special[part]] if part in self.special else self._plain(part)
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -145,54 +149,79 @@ class TextEncoder:
         return b"".join([ids[c] for c in chunks(text)])
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+class TextDecoder:
+    """Gives the labels of token ids, one space between them.
+
+    That is what the tokenizers library gives for files without a decoder of their own,
+    special tokens included.
+    """
+
+    def __init__(self, spec: str):
+        rules = json.loads(spec)
+        self.labels = {i: t for t, i in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        return " ".join(map(self.labels.__getitem__, memoryview(ids).cast("I")))
+
+
+def slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """A batch in small parts, so that a task holds few texts in Python at a time."""
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, decoded: bool = False, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
     """``(id_column, ids)``: the token ids of every row's whole text.
 
-    ``ids`` is binary: little-endian unsigned 32-bit integers.  A null or empty text
-    has no ids.  Each input row gives one output row, also when ids repeat or are
-    null; other input columns are not carried along.
+    ``ids`` is binary: little-endian unsigned 32-bit integers.  With ``decoded`` a column
+    of that name holds the text that the ids give back.  A null or empty text has no ids.
+    Each input row gives one output row, also when ids repeat or are null; other input
+    columns are not carried along.
     """
     shared = docs.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_path))
     job = uuid4().hex
+    names = [id_column, "ids", "decoded"][: 2 + decoded]
+
+    def coders() -> tuple[TextEncoder, TextDecoder]:
+        spec, automaton = shared.value
+        return TextEncoder(spec, automaton), TextDecoder(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = keep_in_worker(job, lambda: TextEncoder(*shared.value))
+        encoder, decoder = keep_in_worker(job, coders)
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [id_column, "ids"])
+            for part in slices(batch):
+                ids = [encoder.encode(text.as_py() or "") for text in part.column(1)]
+                columns = [part.column(0), pa.array(ids, pa.binary())]
+                if decoded:
+                    columns.append(pa.array(map(decoder.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     key = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(run, f"`{id_column}` {key}, ids binary")
+    return docs.select(id_column, text_column).mapInArrow(run, f"`{id_column}` {key}, ids binary" + ", decoded string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id") -> DataFrame:
-    """``(id_column, ids, text)``: the labels of each row's tokens, one space between them.
-
-    That is what the tokenizers library gives for files without a decoder of their
-    own, special tokens included.  No ids (or null) give an empty text.
-    """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        spec = json.load(f)
-    labels = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    shared = encoded.sparkSession.sparkContext.broadcast(labels)
+    """``(id_column, text)``: the text of each row's ``ids``; no ids (or null) give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_path)[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = shared.value.__getitem__
+        decoder = TextDecoder(shared.value)
         for batch in batches:
-            texts = [" ".join(map(label, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_column, "ids", "text"])
+            for part in slices(batch):
+                texts = pa.array([decoder.decode(ids.as_py() or b"") for ids in part.column(1)], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), texts], [id_column, "text"])
 
     key = encoded.schema[id_column].dataType.simpleString()
-    return encoded.select(id_column, "ids").mapInArrow(run, f"`{id_column}` {key}, ids binary, text string")
+    return encoded.select(id_column, "ids").mapInArrow(run, f"`{id_column}` {key}, text string")
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per document the number of tokens and SHA-256 digests of its ids and its decoded text."""
-    return decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path).select(
+    return encode_texts(docs, tokenizer_path, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nestflow.llm.token_counts import load_tokenizer
-from nestflow.llm.words import ChunkCache, chunks, keep_in_worker, tokenizer_file
+from nestflow.llm.words import ChunkCache, WordRules, chunks, keep_in_worker, tokenizer_file
 from nestflow.runtime import new_work_dir
 from nestflow.sources.tables import read_table
 
@@ -35,7 +35,11 @@ class ChunkEncoder:
     """Encodes whole texts with a tokenizer whose tokens never span white space."""
 
     def __init__(self, tokenizer: Tokenizer):
+        rules = WordRules(tokenizer)
+
         def encode(chunk: str) -> bytes:
+            if parts := rules.parts(chunk):
+                return b"".join([self.ids[p] for p in parts])
             return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<i4").tobytes()
 
         self.ids = ChunkCache(encode)

@@ -7,6 +7,8 @@ import re
 from collections.abc import Callable
 from typing import Any
 
+from tokenizers import Tokenizer
+
 #: Characters that ``str.split`` takes for white space although tokenizers keep them as symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -24,6 +26,29 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordRules:
+    """Takes chunks apart where a tokenizer surely does, so that fewer different ones need encoding.
+
+    Case and a closing full stop or comma make many chunks of one word.  Whether the tokenizer
+    folds case and parts letters from these marks is read from its own rules.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if any(re.search(r"[^\W\d_]$", t.content) for t in tokenizer.get_added_tokens_decoder().values()):
+            normalizer = splitter = None  # a special token could look like a word
+        self.folds_case = bool(normalizer) and normalizer.normalize_str("AbyZ") == "abyz"
+        self.marks = tuple(m for m in ".," if splitter and [p for p, _ in splitter.pre_tokenize_str("ab" + m)] == ["ab", m])
+
+    def parts(self, chunk: str) -> tuple[str, ...] | None:
+        """Chunks whose ids, one after the other, are those of ``chunk``; ``None`` if it is simple already."""
+        if chunk.endswith(self.marks) and chunk[:-1].isalpha():
+            return chunk[:-1], chunk[-1]
+        if self.folds_case and chunk.isascii() and chunk.isalpha() and not chunk.islower():
+            return (chunk.lower(),)
+        return None
+
+
 _kept: dict[str, Any] = {}
 
 
@@ -46,7 +71,7 @@ class ChunkCache(dict):
     bounded that way, and results never depend on what is cached.
     """
 
-    def __init__(self, compute, limit: int = 500_000, longest: int = 64):
+    def __init__(self, compute, limit: int = 1_000_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
