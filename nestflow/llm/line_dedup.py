@@ -119,7 +119,8 @@ def delete_runs(text: str, matches: list[dict]) -> str:
 
 @arrow_udf(StringType())
 def _without_runs(text: pa.Array, matches: pa.Array) -> pa.Array:
-    return pa.array([t if m is None or t is None else delete_runs(t, m) for t, m in zip(text.to_pylist(), matches.to_pylist())], pa.string())
+    """Cleaned texts; null where the text is null."""
+    return pa.array([None if t is None else delete_runs(t, m) for t, m in zip(text.to_pylist(), matches.to_pylist())], pa.string())
 
 
 def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -129,15 +130,17 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     A column ``n_chars`` is brought up to date where there is one.  Rows with equal id and text
     are one document and lose the same lines.  Passages under ``RUN_WORDS`` words stay.
     """
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("doc"),
-                        F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    found = cut_lineage(repeated_lines(keyed.select("doc", "text_hash", "text")), "repeated-lines").select(
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("text_hash"))
+    text = F.col("row")[text_column]
+    found = cut_lineage(repeated_lines(keyed.select("doc", "text_hash", text.alias("text"))), "repeated-lines").select(
         F.col("doc").alias("found_doc"), F.col("text_hash").alias("found_hash"), "matches")
     same = F.col("doc").eqNullSafe(F.col("found_doc")) & (F.col("text_hash") == F.col("found_hash"))
-    cleaned = keyed.join(found, same, "left").select("row", "text", _without_runs("text", "matches").alias("cleaned"))
-    changed = F.col("cleaned") != F.col("text")
-    cleaned = cleaned.where(F.coalesce(~changed | F.col("cleaned").rlike(r"\S"), F.lit(True)))
-    columns = {c: F.col("row")[c] for c in docs.columns} | {text_column: F.col("cleaned")}
+    # Only texts with matches go through Python.
+    matched = F.when(F.col("matches").isNotNull(), text)
+    cleaned = keyed.join(found, same, "left").select("row", _without_runs(matched, "matches").alias("cleaned"))
+    changed = F.coalesce(F.col("cleaned") != text, F.lit(False))
+    cleaned = cleaned.where(~changed | F.col("cleaned").rlike(r"\S"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {text_column: F.coalesce("cleaned", text)}
     if "n_chars" in columns:
         length = F.char_length("cleaned").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])

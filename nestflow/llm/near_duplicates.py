@@ -24,7 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -38,7 +38,9 @@ MAX_BITS = 3
 SHINGLE_WORDS = 3
 SEED = 42
 #: Fingerprints compared with each other in one bucket, at most.
-BUCKET = 1_000
+BUCKET = 8_000
+#: Fingerprints compared with the whole bucket at a time, which bounds a task's memory.
+BLOCK = 256
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -155,13 +157,11 @@ def bucket_links(buckets: DataFrame, max_bits: int) -> DataFrame:
             sources, targets = [], []
             for row in batch.column(0):
                 members = np.sort(row.values.to_numpy())
-                bits = members.view(np.uint64)
-                close = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= max_bits
-                if close.sum() == len(members):
-                    continue
-                label = np.arange(len(members))
+                bits, label = members.view(np.uint64), np.arange(len(members))
                 while True:  # every member takes the smallest label among its links
-                    smaller = np.where(close, label[None, :], len(members)).min(1)
+                    smaller = np.concatenate([
+                        np.where(np.bitwise_count(bits[at:at + BLOCK, None] ^ bits) <= max_bits, label, len(members)).min(1)
+                        for at in range(0, len(members), BLOCK)])
                     smaller = smaller[smaller]
                     if (smaller == label).all():
                         break
@@ -175,6 +175,11 @@ def bucket_links(buckets: DataFrame, max_bits: int) -> DataFrame:
     return buckets.select("members").mapInArrow(run, "src long, dst long")
 
 
+def _same(a: Column, b: Column) -> Column:
+    """Equality that also compares hashes: near copies differ in few bits, which long join keys alone spread badly."""
+    return (a == b) & (F.xxhash64(a) == F.xxhash64(b))
+
+
 def find_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET) -> DataFrame:
     """Links that connect all distinct fingerprints within ``max_bits`` bits of each other.
 
@@ -215,12 +220,13 @@ def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     rows = cut_lineage(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     prints = cut_lineage(rows.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")), "distinct-fingerprints")
     groups = connected_components(find_links(prints.select("fingerprint"), max_bits))
-    member = prints.join(groups, prints["fingerprint"] == groups["vertex"], "left").select(
+    member = prints.join(groups, _same(prints["fingerprint"], groups["vertex"]), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
     member = cut_lineage(member, "groups")
     firsts = cut_lineage(member.groupBy("group").agg(F.min("first_id").alias("component_id")), "group-ids")
-    named = cut_lineage(member.select("fingerprint", "group").join(firsts, "group"), "named-groups")
-    return rows.join(named, "fingerprint").select(id_column, "text_hash", "fingerprint", "group", "component_id")
+    named = cut_lineage(member.join(firsts, _same(member["group"], firsts["group"]))
+                        .select(F.col("fingerprint").alias("print"), member["group"], "component_id"), "named-groups")
+    return rows.join(named, _same(F.col("fingerprint"), F.col("print"))).select(id_column, "text_hash", "fingerprint", "group", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
