@@ -33,9 +33,9 @@ from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
 
 #: Tokens whose pairs are counted; the table of pairs has at most the square of it.
-HISTORIES = 1_024
+HISTORIES = 512
 #: Words whose counts are broadcast, 16 bytes each.
-FREQUENT = 300_000
+FREQUENT = 200_000
 #: Counts above it are not discounted.
 DISCOUNTED = 5
 

@@ -41,6 +41,8 @@ SEED = 42
 BUCKET = 8_000
 #: Fingerprints compared with the whole bucket at a time, which bounds a task's memory.
 BLOCK = 256
+#: A bucket entry is shuffled and costs as much as this many comparisons.
+ENTRY_COST = 200
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -115,7 +117,7 @@ def expected_candidates(values: np.ndarray, counts: np.ndarray, width: int, most
         for flips in combinations(range(width), off):
             pairs += times @ times[np.arange(1 << width) ^ sum(1 << f for f in flips)] / 2
             entries += times.sum()
-        costs.append(pairs + entries)
+        costs.append(pairs + ENTRY_COST * entries)
     return costs
 
 
