@@ -186,8 +186,11 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET
     """Links that connect all distinct fingerprints within ``max_bits`` bits of each other.
 
     ``prints`` holds each fingerprint once.  Groups under the links are the groups under all
-    close pairs, although not every pair is listed.
+    close pairs, although not every pair is listed.  ``bucket`` must be at least ``2 ** max_bits``, the
+    most fingerprints that a mask with ``max_bits`` open bits can hold.
     """
+    if bucket < 2 ** max_bits:
+        raise ValueError(f"bucket must be at least {2 ** max_bits}")
     spark = prints.sparkSession
     masks = F.explode(F.array(*(F.lit(m).cast("long") for m in choose_masks(prints, max_bits)))).alias("mask")
     entries = prints.select("fingerprint", masks)
