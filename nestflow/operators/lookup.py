@@ -3,7 +3,7 @@
 Two forms are offered.  ``label_by_range`` inlines the (small, fixed) ranges
 as one CASE expression: no join, no shuffle, fully inside whole-stage
 codegen.  ``range_mapping`` performs the same lookup as an inner range join
-against a ranges DataFrame, broadcast only after its size has been checked.
+against a small ranges DataFrame.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from nestflow.functions.postal import PROVINCE_RANGES, label_for_value, postal_value
 
-# Ranges tables larger than this are joined by a shuffled range join instead.
-MAX_BROADCAST_RANGES = 100_000
-
 
 def ranges_frame(spark: SparkSession, ranges=PROVINCE_RANGES) -> DataFrame:
     """The ranges as a ``(lo, hi, label)`` DataFrame."""
@@ -31,19 +28,10 @@ def range_mapping(df: DataFrame, code_column: str, ranges_df: DataFrame, output:
                   value_of=postal_value) -> DataFrame:
     """Inner range join of ``df`` to ``ranges_df`` on ``lo <= value(code) <= hi``.
 
-    Rows whose code falls in no range are left out.  The ranges side is
-    broadcast when it is provably small; otherwise the join is bucketed on
-    thousands so it stays an equi-join.
+    Rows whose code falls in no range are left out.  The ranges are
+    broadcast: disjoint ranges of postal codes of up to five digits are few.
     """
     v = df.withColumn("_value", value_of(F.col(code_column))).filter(F.col("_value").isNotNull())
     r = ranges_df.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.col("label").alias(output))
-    if ranges_df.count() <= MAX_BROADCAST_RANGES:
-        joined = v.join(F.broadcast(r), F.col("_value").between(F.col("_lo"), F.col("_hi")))
-    else:
-        bucket = 1000
-        rb = r.withColumn("_b", F.explode(F.sequence(F.floor(F.col("_lo") / bucket),
-                                                     F.floor(F.col("_hi") / bucket))))
-        vb = v.withColumn("_b", F.floor(F.col("_value") / bucket))
-        joined = vb.join(rb, (vb["_b"] == rb["_b"]) & F.col("_value").between(F.col("_lo"), F.col("_hi")))
-        joined = joined.drop(rb["_b"]).drop(vb["_b"])
+    joined = v.join(F.broadcast(r), F.col("_value").between(F.col("_lo"), F.col("_hi")))
     return joined.drop("_value", "_lo", "_hi")

@@ -12,7 +12,7 @@ from nestflow.operators.crypto import current_key, decrypt_columns, encrypt_colu
 from nestflow.operators.encoding import fit_vocabulary, index_column
 from nestflow.operators.latest import latest_place_rows
 from nestflow.operators.nested import flatten
-from nestflow.runtime import local_path, new_work_dir, spread
+from nestflow.runtime import local_path, new_work_dir
 from nestflow.sinks.parquet import publish, read_partitioned, write_partitioned
 from nestflow.sources.json_feed import parse_lines
 from nestflow.sources.schemas import RECORD_FIELDS
@@ -68,7 +68,7 @@ def publish_two_sinks(spark: SparkSession, tables_dir: str, targets: dict[str, s
 
 def curated_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines without opening hours, fully flattened, with ``province``."""
-    records = parse_lines(spread(feed_lines(spark, tables_dir))).select(*RECORD_FIELDS)
+    records = parse_lines(feed_lines(spark, tables_dir)).select(*RECORD_FIELDS)
     flat = flatten(records, keep=("sellingPartners",), drop=("placeSearchOpeningHours",))
     return flat.withColumn("province", province_of(F.col("address_postalcode")))
 
@@ -131,13 +131,13 @@ def address_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encrypt_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row with street name and house number replaced by tokens under the current key."""
     keys = cipher_keys(spark, tables_dir)
-    return encrypt_columns(spread(address_rows(spark, tables_dir)), ADDRESS_SECRETS, current_key(keys))
+    return encrypt_columns(address_rows(spark, tables_dir), ADDRESS_SECRETS, current_key(keys))
 
 
 def encrypt_address_with_key(spark: SparkSession, tables_dir: str, key_id: int) -> DataFrame:
     """As ``encrypt_address`` but under the key ``key_id`` (for example a retired one)."""
     keys = cipher_keys(spark, tables_dir)
-    return encrypt_columns(spread(address_rows(spark, tables_dir)), ADDRESS_SECRETS, key_by_id(keys, key_id))
+    return encrypt_columns(address_rows(spark, tables_dir), ADDRESS_SECRETS, key_by_id(keys, key_id))
 
 
 def decrypt_address(tokens: DataFrame, keys: DataFrame) -> DataFrame:

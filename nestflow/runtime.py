@@ -81,19 +81,6 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has fewer partitions than task slots.
-
-    CPU-heavy row work (JSON parsing, encryption) on a small table stored as
-    a single row group would otherwise run in one task.  Large inputs already
-    have many splits and are returned unchanged, so no shuffle is added there.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -10,16 +10,13 @@ so it runs as many Spark passes as the records are deep.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestflow.runtime import cut_lineage
 from nestflow.sources.json_feed import ARRAY, OBJECT, line_kind, trim_json_ws
 from nestflow.sources.validation import variant_kind
 
-# A guard against pathological nesting; real feeds are three levels deep.
-MAX_DEPTH = 64
-
 
 def line_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``rid`` (line id and element position), the record's JSON text ``raw`` and ``keep``
@@ -47,9 +44,9 @@ def record_paths(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     level carries the objects' JSON text, read both as VARIANT (for kinds)
     and as a map of value texts (for number syntax).
     """
-    frontier = records.select("rid", *keep, F.lit("").alias("prefix"), "raw").persist(StorageLevel.MEMORY_AND_DISK)
+    frontier = cut_lineage(records.select("rid", *keep, F.lit("").alias("prefix"), "raw"), "paths")
     levels = []
-    for _ in range(MAX_DEPTH):
+    while True:
         parsed = frontier.select(
             "rid", *keep, "prefix",
             F.try_variant_get(F.try_parse_json("raw"), "$", "map<string,variant>").alias("mv"),
@@ -68,9 +65,8 @@ def record_paths(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                  .where(variant_kind(F.col("v")) == "object")
                  .select("rid", *keep, F.concat(F.col("path"), F.lit("[]")).alias("prefix"),
                          F.try_element_at(F.col("texts"), F.col("i") + 1).alias("raw")))
-        # Each level is kept so the next one, and the final union, parse it only once;
-        # lost blocks are recomputed from lineage.
-        frontier = nested_objects.unionByName(elems).persist(StorageLevel.MEMORY_AND_DISK)
+        # Each level is written, so the next one and the final union need not repeat the ones before.
+        frontier = cut_lineage(nested_objects.unionByName(elems), "paths")
         if frontier.isEmpty():
             break
     out = levels[0]
