@@ -1,19 +1,21 @@
 """Scoring texts with a Katz backoff language model.
 
-The model gives every token a probability after the token before it.  Pairs of frequent
-words have their own counts, discounted by Good and Turing's rule.  The mass that the
-discounts free goes to all other words after that history, in proportion to their
-unigram probability; the backoff weight is computed so that the probabilities after any
-history add up to exactly 1.  Unigram counts are discounted the same way, and the freed
-mass is the probability of a word that training never saw.
-
-* Unigrams: one row per distinct word of the training texts, as a table bucketed by
-  word.  Words are held as 64-bit hashes.
-* Pairs: counts among the ``HISTORIES`` most frequent tokens, at most their square.  This
-  table and the counts of the ``FREQUENT`` most frequent words go to every task.
-
-Tokens outside the broadcast words are looked up by a join with the unigram table; only
-these are shuffled.  Each text ends with an end token, which also stands before the first.
+The model gives every token a probability after the token before it.  Pairs seen in
+training have their own counts, discounted by Good and Turing's rule.  The mass that the
+discounts free goes to all other words after that history, in proportion to their unigram
+probability; the backoff weight is computed so that the probabilities after any history add
+up to exactly 1.  Unigram counts are discounted the same way, and the freed mass is the
+probability of a word that training never saw.
+
+All words and all pairs of the training texts are counted.  The model lies in two tables:
+
+* Histories: one row per distinct word, with its count and backoff weight.
+* Pairs: one row per distinct pair, with what it adds to the score of backing off.
+
+The entries of the most frequent words and pairs, a fixed number, also go to every task.  They
+answer most look-ups in place and keep hot keys out of the joins; the rest is joined with the
+tables.  Words are held as 64-bit hashes, the frequent ones as their position in the broadcast
+list.  Each text ends with an end token, which also stands before the first.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,19 +35,30 @@ from nestflow.llm.bpe import slices
 from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
 
-#: Tokens whose pairs are counted; the table of pairs has at most the square of it.
-HISTORIES = 512
-#: Words whose counts are broadcast, 16 bytes each.
-FREQUENT = 200_000
+#: Words and pairs whose entries are broadcast, 40 and 16 bytes each.
+FREQUENT_WORDS = 200_000
+FREQUENT_PAIRS = 500_000
 #: Counts above it are not discounted.
 DISCOUNTED = 5
 
+#: Set in the number of every word that is not broadcast, which makes it negative.
+_RARE = -2**63
+
 
 def token_hashes(text: str) -> np.ndarray:
     """Hashes of a text's words, A-Z lower-cased, and of an empty word as the end token."""
     return np.array([*map(xxh64_intdigest, text.encode().lower().split()), xxh64_intdigest(b"")], np.uint64).view(np.int64)
 
 
+def word_numbers(text: str, frequent: np.ndarray) -> np.ndarray:
+    """A text's tokens as positions in the sorted hashes ``frequent``, or as negative numbers."""
+    hashes = token_hashes(text)
+    if not len(frequent):
+        return hashes | _RARE
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    return np.where(frequent[at] == hashes, at, hashes | _RARE)
+
+
 def discounts(times: dict[int, int]) -> np.ndarray:
     """Good-Turing discount of the counts 0 to ``DISCOUNTED``, given how many items have each count.
 
@@ -60,45 +74,49 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return kept
 
 
-class KatzModel(NamedTuple):
-    """What every task needs to score texts."""
+class Unigrams(NamedTuple):
+    """Totals of the training tokens, and the discounts of their counts."""
 
-    tokens: int  # training tokens
-    types: int  # distinct training tokens
-    kept: np.ndarray  # unigram discounts
-    scale: float  # weight of all discounted unigrams, 1 unless nothing was discounted
+    tokens: int
+    types: int
+    kept: list[float]
+    scale: float  # weight of all discounted counts, 1 unless nothing was discounted
     unseen: float  # probability of a word that training never saw
-    words: np.ndarray  # hashes of the frequent words, sorted
-    counts: np.ndarray
-    history: np.ndarray  # row of each frequent word in ``pairs``, or -1
-    pairs: np.ndarray  # log10 probability of a pair, NaN if backed off
-    backoff: np.ndarray  # log10 backoff weight of each history
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of words with the given training counts."""
-        known = np.maximum(counts, 1)
-        kept = np.where(known <= DISCOUNTED, self.kept[np.minimum(known, DISCOUNTED)], 1.0)
-        return np.where(counts > 0, np.log10(self.scale * kept * known / max(self.tokens, 1)), np.log10(self.unseen))
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
+
+    def log_probability(self, n: Column) -> Column:
+        """Log10 probability of a word that training saw ``n`` times."""
+        seen = F.log10(discounted(n, self.kept) * (self.scale / max(self.tokens, 1)))
+        return F.when(n > 0, seen).otherwise(float(np.log10(self.unseen)))
+
+    def log_base(self, n: Column) -> Column:
         """Log10 probability under the add-half unigram model."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+        return F.log10((n + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+
+
+class Model(NamedTuple):
+    """A trained model: its tables, and the entries that go to every task."""
 
-    def score(self, hashes: np.ndarray) -> tuple[int, float, float, np.ndarray]:
-        """``(known, base, score, rare)`` of one text.
+    unigrams: Unigrams
+    histories: DataFrame  # word, n, alone, backoff, weight
+    pairs: DataFrame  # before, word, gain
+    words: np.ndarray  # sorted hashes of the frequent words
+    alone: np.ndarray  # score of each as a word and as the history of the next, both backed off
+    base: np.ndarray
+    pair_keys: np.ndarray  # the frequent pairs, sorted
+    pair_gains: np.ndarray
 
-        ``rare`` holds the words whose counts are not at hand; the sums lack their unigram terms.
-        """
-        at = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
-        common = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
-        own = np.where(common, self.history[at], -1) if len(self.words) else np.full(len(hashes), -1)
-        before = np.roll(own, 1)  # the end token stands before the first
-        paired = np.where((own >= 0) & (before >= 0), self.pairs[before, own], np.nan)
-        alone = np.isnan(paired)
-        counts = self.counts[at[common]]
-        score = (paired[~alone].sum() + self.backoff[before[alone & (before >= 0)]].sum()
-                 + self.unigram(self.counts[at[common & alone]]).sum())
-        return int(common.sum()), float(self.base(counts).sum()), float(score), hashes[~common]
+
+def discounted(n: Column, kept: list[float]) -> Column:
+    """The count ``n`` after its discount."""
+    weights = F.array(*(F.lit(float(k)) for k in [*kept, 1.0]))
+    return n * F.element_at(weights, F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
+
+
+def count_discounts(table: DataFrame) -> tuple[int, int, list[float]]:
+    """``(sum, rows, discounts)`` of a table's counts ``n``."""
+    low = [F.count(F.when(F.col("n") == r, 1)) for r in range(1, DISCOUNTED + 2)]
+    total, rows, *times = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), *low).first()
+    return total, rows, discounts(dict(enumerate(times, 1))).tolist()
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -112,103 +130,120 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, histories: np.ndarray) -> DataFrame:
-    """``(before, word, n)`` among the sorted hashes ``histories``, by their positions in it."""
+def count_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(before, word, n)``: how often each token follows another, by their numbers."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(histories)
         for batch in batches:
-            found = []
-            for text in batch.column(0):
-                hashes = token_hashes(text.as_py() or "")
-                at = np.minimum(np.searchsorted(histories, hashes), size - 1)
-                own = np.where(histories[at] == hashes, at, -1)
-                before = np.roll(own, 1)
-                both = (own >= 0) & (before >= 0)
-                found.append(before[both] * size + own[both])
-            pairs, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs // size), pa.array(pairs % size), pa.array(n)], ["before", "word", "n"])
+            numbers = [word_numbers(t.as_py() or "", shared.value) for t in batch.column(0)]
+            pairs = pd.DataFrame({"before": np.concatenate([np.roll(a, 1) for a in numbers]), "word": np.concatenate(numbers)})
+            yield pa.RecordBatch.from_pandas(pairs.groupby(["before", "word"], sort=False).size().reset_index(name="n"), preserve_index=False)
 
     return texts.mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, histories: int = HISTORIES, frequent: int = FREQUENT) -> tuple[KatzModel, DataFrame]:
-    """The model of ``texts`` (one column of text) and its unigram table ``(word, n)``."""
-    unigrams = cut_lineage(count_words(texts), "unigrams")
-    low = [F.count(F.when(F.col("n") == r, 1)).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
-    total = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"), *low).first()
-    kept = discounts({r: total[f"n{r}"] for r in range(1, DISCOUNTED + 2)})
-    tokens = total["tokens"]
-    freed = sum(total[f"n{r}"] * r * (1 - kept[r]) for r in range(1, DISCOUNTED + 1)) / max(tokens, 1)
+def with_value(rows: DataFrame, key: str, name: str, frequent: np.ndarray, rare: DataFrame) -> DataFrame:
+    """Add the value of the word in column ``key``: from ``frequent`` by position, or from ``rare`` (``word``, ``name``)."""
+    shared = rows.sparkSession.sparkContext.broadcast(frequent)
+
+    @F.pandas_udf("double")
+    def at(numbers: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[numbers.to_numpy()])
+
+    joined = rows.where(F.col(key) < 0).join(rare.select(F.col("word").alias(key), name), key)
+    return rows.where(F.col(key) >= 0).withColumn(name, at(key)).unionByName(joined)
+
+
+def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS) -> Model:
+    """The model of ``texts``, one column of text."""
+    counts = cut_lineage(count_words(texts), "word-counts")
+    tokens, types, kept = count_discounts(counts)
+    n = F.col("n")
+    freed = 1 - (counts.agg(F.sum(discounted(n, kept))).first()[0] or 0) / max(tokens, 1)
     unseen = max(freed, 1 / (tokens + 1))
-    scale = (1 - unseen) / (1 - freed) if tokens else 1.0
-
-    top = unigrams.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    words, counts = top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order]
-    leading = np.sort(top["word"].to_numpy(np.int64)[:histories])
-    place = np.searchsorted(leading, words)
-    history = np.where(leading[np.minimum(place, len(leading) - 1)] == words, place, -1) if len(words) else place
-    size = max(len(leading), 1)
-    model = KatzModel(tokens, total["types"], kept, scale, unseen, words, counts, history,
-                      np.full((size, size), np.nan), np.zeros(size))
-    if not tokens:
-        return model, unigrams
-
-    pairs = cut_lineage(count_pairs(texts, leading), "word-pairs").toPandas()  # at most histories ** 2 rows
-    n = np.zeros((size, size))
-    n[pairs["before"].to_numpy(int), pairs["word"].to_numpy(int)] = pairs["n"].to_numpy()
-    kept_pairs = discounts(dict(zip(*(a.tolist() for a in np.unique(n[n > 0].astype(int), return_counts=True)))))
-    discounted = n * np.where(n <= DISCOUNTED, kept_pairs[np.minimum(n, DISCOUNTED).astype(int)], 1.0)
-    times = counts[history >= 0].astype(float)
-    shares = discounted / times[:, None]
-    # Where nothing was freed, one more unseen occurrence frees a little.
-    full = shares.sum(1) > times / (times + 1)
-    shares[full] *= (times / (times + 1) / np.maximum(shares.sum(1), 1e-300))[full, None]
-    single = 10 ** model.unigram(counts[history >= 0])
-    backoff = (1 - shares.sum(1)) / (1 - (n > 0) @ single)
-    with np.errstate(divide="ignore"):
-        seen = np.where(n > 0, np.log10(shares), np.nan)
-    return model._replace(pairs=seen, backoff=np.log10(backoff)), unigrams
-
-
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    unigrams = Unigrams(tokens, types, kept, (1 - unseen) / (1 - freed) if tokens else 1.0, unseen)
+
+    single = unigrams.log_probability(n).alias("single")
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", single).toArrow().sort_by("word")
+    words = top["word"].to_numpy()
+    rare = counts.select(F.col("word").bitwiseOR(F.lit(_RARE)).alias("word"), single)
+
+    pairs = cut_lineage(count_pairs(texts, words), "pair-counts")
+    _, _, kept_pairs = count_discounts(pairs)
+    seen = with_value(pairs.withColumn("kept", discounted(n, kept_pairs)), "word", "single", top["single"].to_numpy(), rare)
+    # Every token is followed by one other, so the pairs of a history add up to its own count.
+    sums = seen.groupBy("before").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "single")).alias("taken"))
+    # Where the discounts free nothing, one more unseen occurrence frees a little.
+    share = F.least(F.col("kept") / n, n / (n + 1))
+    backoff = F.log10((1 - share) / (1 - F.col("taken")))
+    histories = cut_lineage(sums.select(
+        F.col("before").alias("word"), "n", (backoff + unigrams.log_probability(n)).alias("alone"), backoff.alias("backoff"),
+        (F.log10(share / F.col("kept")) - backoff).alias("weight"), unigrams.log_base(n).alias("base")), "histories")
+    own = histories.where("word >= 0").toArrow().sort_by("word")  # one row per frequent word
+
+    gain = F.log10("kept") + F.col("weight") - F.col("single")
+    gains = cut_lineage(with_value(seen, "before", "weight", own["weight"].to_numpy(), histories.where("word < 0"))
+                        .select("before", "word", "n", gain.alias("gain")), "pairs")
+    hot = (gains.where("before >= 0 AND word >= 0").orderBy(F.desc("n"), "before", "word").limit(frequent_pairs)
+           .select((F.shiftleft("before", 32) + F.col("word")).alias("pair"), "gain").toArrow().sort_by("pair"))
+    return Model(unigrams, histories, gains.drop("n"), words, own["alone"].to_numpy(), own["base"].to_numpy(),
+                 hot["pair"].to_numpy(), hot["gain"].to_numpy())
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
+                frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """Score every row's whole text with a model of the rows where ``held_out`` is false.
 
     Returns ``(id_column, held_out, n_tokens, n_known, train_tokens, base_score, score)``; scores are
     log10 probabilities of the text, ``base_score`` that of an add-half unigram model.  Null
     texts count as empty and have the end token alone.  Each input row gives one output
-    row, also when ids repeat or are null.
+    row, also when ids repeat or are null.  How many words and pairs are broadcast changes
+    the speed, never the scores.
     """
     rows = docs.select(F.col(id_column).alias("id"), held_out.alias("held_out"), F.col(text_column).alias("text"))
-    model, unigrams = train(rows.where(~F.col("held_out")).select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = train(rows.where(~F.col("held_out")).select("text"), frequent_words, frequent_pairs)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model[3:]))
+
+    def score(text: str) -> tuple[int, int, float, float, np.ndarray, np.ndarray]:
+        """Tokens, known ones and both sums as far as the broadcast entries go, and the pairs left to look up."""
+        words, alone, base, pair_keys, pair_gains = shared.value
+        own = word_numbers(text, words)
+        before, common = np.roll(own, 1), own[own >= 0]
+        total, left = alone[common].sum(), np.ones(len(own), bool)
+        if len(pair_keys):
+            pairs = np.where((own >= 0) & (before >= 0), (before << 32) + own, -1)
+            at = np.minimum(np.searchsorted(pair_keys, pairs), len(pair_keys) - 1)
+            left = pair_keys[at] != pairs
+            total += pair_gains[at[~left]].sum()
+        return len(own), len(common), float(base[common].sum()), float(total), before[left], own[left]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch):
-                hashes = [token_hashes(t.as_py() or "") for t in part.column(2)]
-                known, base, score, rare = zip(*map(model.score, hashes))
+                *sums, before, word = zip(*(score(t.as_py() or "") for t in part.column(2)))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], pa.array(range(row, row + len(hashes)), pa.int64()), pa.array(map(len, hashes), pa.int64()),
-                     pa.array(known, pa.int64()), pa.array(base), pa.array(score), pa.array(rare, pa.list_(pa.int64()))],
-                    ["id", "held_out", "row", "n_tokens", "known", "base", "score", "rare"])
-                row += len(hashes)
+                    [*part.columns[:2], pa.array(range(row, row + len(word)), pa.int64()), *map(pa.array, sums),
+                     pa.array(before, pa.list_(pa.int64())), pa.array(word, pa.list_(pa.int64()))],
+                    ["id", "held_out", "row", "n_tokens", "known", "base", "score", "before", "word"])
+                row += len(word)
 
     key = docs.schema[id_column].dataType.simpleString()
     scored = cut_lineage(rows.mapInArrow(run, f"id {key}, held_out boolean, row long, n_tokens long, known long, base double, "
-                                              "score double, rare array<long>"), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(unigrams, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    weight = F.element_at(F.array(*(F.lit(float(k)) for k in [*model.kept, 1.0])), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    unigram = F.when(n > 0, F.log10(weight * n * (model.scale / max(model.tokens, 1)))).otherwise(float(np.log10(model.unseen)))
-    base = F.log10((n + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-    more = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(base).alias("more_base"), F.sum(unigram).alias("more_score"))
-    return scored.drop("rare").join(more, "row", "left").fillna(0, ["more_known", "more_base", "more_score"]).select(
-        F.col("id").alias(id_column), "held_out", "n_tokens", (F.col("known") + F.col("more_known")).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.col("more_base")).alias("base_score"),
-        (F.col("score") + F.col("more_score")).alias("score"))
+                                              "score double, before array<long>, word array<long>"), "scored-texts")
+    # A pair that training never saw adds nothing: its words are scored alone already.
+    pairs = (scored.select("row", F.inline(F.arrays_zip("before", "word"))).join(model.pairs, ["before", "word"])
+             .groupBy("row").agg(F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.sum("gain").alias("score")))
+    unigrams, none = model.unigrams, F.lit(0)
+    rare = (scored.select("row", F.explode(F.filter("word", lambda w: w < 0)).alias("word")).join(model.histories, "word", "left")
+            .groupBy("row").agg(F.count("n").alias("known"), F.sum(F.coalesce("base", unigrams.log_base(none))).alias("base"),
+                                F.sum(F.coalesce("alone", unigrams.log_probability(none))).alias("score")))
+    first = scored.select("row", "known", "base", "score", "id", "held_out", "n_tokens")
+    return (first.unionByName(pairs.unionByName(rare), allowMissingColumns=True).groupBy("row")
+            .agg(F.max("id").alias(id_column), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+                 F.sum("known").alias("n_known"), F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+                 F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,7 +183,7 @@ def test_url_rules_and_learnt_verdicts(spark):
 
 def test_katz_scores(spark, odd_docs, empty_docs):
     rng = random.Random(5)
-    docs = [(k, " ".join(rng.choices(["the", "of", "a", "tree", "sea", *(f"n{j}" for j in range(80))], k=30))) for k in range(80)] + [(80, None)]
+    docs = [(k, " ".join(rng.choices(["the", "of", "a", "tree", "sea", *(f"n{j}" for j in range(80))], k=30)) + f" own{k}") for k in range(80)] + [(80, None)]
     held = {k for k, _ in docs if k % 5 == 1}
     rows = katz.score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 5 == 1).collect()
     counts = Counter(w for k, t in docs if k not in held for w in [*(t or "").split(), None])
@@ -192,12 +192,29 @@ def test_katz_scores(spark, odd_docs, empty_docs):
         tokens = [*(dict(docs)[r["doc_id"]] or "").split(), None]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(counts[t] > 0 for t in tokens), total)
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens))
-    model, unigrams = katz.train(spark.createDataFrame(docs, "doc_id long, text string").select("text"), histories=20)
-    n = np.array([r["n"] for r in unigrams.collect()])
-    assert (10 ** model.unigram(n)).sum() + model.unseen == pytest.approx(1)
-    seen = ~np.isnan(model.pairs)
-    after = np.nansum(10 ** model.pairs, 1) + 10 ** model.backoff * (1 - seen @ 10 ** model.unigram(model.counts[model.history >= 0]))
-    assert after == pytest.approx(np.ones(20))
+    # The model written out: after any word, the probabilities of all words and of an unseen one add up to 1.
+    texts = [[*(t or "").split(), None] for k, t in docs if k not in held]
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    kept, kept_pairs = (katz.discounts(Counter(c.values())) for c in (counts, pairs))
+    lower = {w: n * (kept[n] if n <= 5 else 1) / total for w, n in counts.items()}
+    unseen = max(1 - sum(lower.values()), 1 / (total + 1))
+    lower = {w: p * (1 - unseen) / sum(lower.values()) for w, p in lower.items()}
+    after = {}
+    for h in counts:
+        seen = {w: n * (kept_pairs[n] if n <= 5 else 1) / counts[h] for (b, w), n in pairs.items() if b == h}
+        most = min(sum(seen.values()), counts[h] / (counts[h] + 1))
+        seen = {w: p * most / sum(seen.values()) for w, p in seen.items()}
+        rest = (1 - most) / (1 - sum(lower[w] for w in seen))
+        after[h] = {w: seen.get(w, rest * lower[w]) for w in counts} | {"unseen": rest * unseen}
+        assert sum(after[h].values()) == pytest.approx(1)
+    expected = {}
+    for k, t in docs:
+        tokens = [*(t or "").split(), None]
+        expected[k] = sum(math.log10(after[h].get(w, after[h]["unseen"]) if h in after else lower.get(w, unseen))
+                          for h, w in zip([None, *tokens], tokens))
+    assert {r["doc_id"]: r["score"] for r in rows} == pytest.approx(expected)
+    few = katz.score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 5 == 1, frequent_words=7, frequent_pairs=3)
+    assert {r["doc_id"]: r["score"] for r in few.collect()} == pytest.approx(expected)
     everything = F.lit(False)
     assert katz.score_texts(odd_docs, everything).count() == len(ODD_TEXTS)
     assert katz.score_texts(odd_docs, F.lit(True)).where("n_known > 0").count() == 0
