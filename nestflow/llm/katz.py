@@ -35,9 +35,9 @@ from nestflow.llm.bpe import slices
 from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
 
-#: Words and pairs whose entries are broadcast, 40 and 16 bytes each.
+#: Words and pairs whose entries are broadcast, 24 and 12 bytes each.
 FREQUENT_WORDS = 200_000
-FREQUENT_PAIRS = 500_000
+FREQUENT_PAIRS = 2_000_000
 #: Counts above it are not discounted.
 DISCOUNTED = 5
 
@@ -138,7 +138,7 @@ def count_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in batches:
             numbers = [word_numbers(t.as_py() or "", shared.value) for t in batch.column(0)]
             pairs = pd.DataFrame({"before": np.concatenate([np.roll(a, 1) for a in numbers]), "word": np.concatenate(numbers)})
-            yield pa.RecordBatch.from_pandas(pairs.groupby(["before", "word"], sort=False).size().reset_index(name="n"), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(pairs.groupby(["before", "word"]).size().reset_index(name="n"), preserve_index=False)
 
     return texts.mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
@@ -184,7 +184,7 @@ def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_pairs
 
     gain = F.log10("kept") + F.col("weight") - F.col("single")
     gains = cut_lineage(with_value(seen, "before", "weight", own["weight"].to_numpy(), histories.where("word < 0"))
-                        .select("before", "word", "n", gain.alias("gain")), "pairs")
+                        .select("before", "word", "n", gain.cast("float").alias("gain")), "pairs")
     hot = (gains.where("before >= 0 AND word >= 0").orderBy(F.desc("n"), "before", "word").limit(frequent_pairs)
            .select((F.shiftleft("before", 32) + F.col("word")).alias("pair"), "gain").toArrow().sort_by("pair"))
     return Model(unigrams, histories, gains.drop("n"), words, own["alone"].to_numpy(), own["base"].to_numpy(),
@@ -215,7 +215,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             pairs = np.where((own >= 0) & (before >= 0), (before << 32) + own, -1)
             at = np.minimum(np.searchsorted(pair_keys, pairs), len(pair_keys) - 1)
             left = pair_keys[at] != pairs
-            total += pair_gains[at[~left]].sum()
+            total += pair_gains[at[~left]].sum(dtype=float)
         return len(own), len(common), float(base[common].sum()), float(total), before[left], own[left]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
