@@ -77,7 +77,7 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     checkpoints) and gives iterative jobs a short plan to build on.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
