@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from nestflow.runtime import cut_lineage
 from nestflow.sources.json_feed import ARRAY, OBJECT, line_kind, trim_json_ws
-from nestflow.sources.validation import variant_kind
+
+# How the schema of a VARIANT value begins, and the JSON kind it stands for.
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BIGINT": "integer", r"DECIMAL\(\d+,0\)": "integer",
+          "DECIMAL": "fraction", "DOUBLE": "fraction", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def variant_kind(value) -> F.Column:
+    """JSON kind of a variant: object, array, string, integer, fraction, boolean or null; NULL if missing."""
+    schema = F.schema_of_variant(value)
+    return F.coalesce(*(F.when(schema.rlike("^" + start), F.lit(kind)) for start, kind in _KINDS.items()))
 
 
 def line_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -6,10 +6,10 @@ one with ``from_json``: a JSON object gives one record, a top-level array one
 record per element, and any other non-blank text one record with every field
 NULL; a wrongly typed value is NULL while the rest of the record survives.
 
-Lines are classified strictly — the trimmed text must parse and must both
-start and end like an object or an array of objects — because JSON parsers
-accept a valid prefix followed by junk (such as a pretty-printed fragment
-ending in a comma).
+Lines are classified strictly: the whole trimmed text must be one JSON value.
+JSON parsers alone accept a valid prefix followed by junk, such as a second
+object on the same line.  Numbers read into text fields lose closing zeros of
+their fraction (``12.50`` becomes ``12.5``).
 """
 
 from __future__ import annotations
@@ -83,18 +83,29 @@ def trim_json_ws(text) -> Column:
     return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(JSON_WS))
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value: nothing follows it, and it is not empty."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1, F.lit(False))
+
+
+def element_texts(text: Column) -> Column:
+    """The elements of a JSON array as texts, NULL for those that are not objects."""
+    return F.transform(F.from_json(text, "array<string>", STRICT_JSON), lambda e: F.when(e.startswith("{"), e))
+
+
 def line_kind(body) -> Column:
     """``blank``, ``empty`` (``[]``), ``object``, ``array`` (a non-empty array of objects) or ``other``.
 
-    Decided on Spark's VARIANT parse of the trimmed text, which also tells
-    arrays of objects from other arrays.
+    This is the one rule for what a feed line is; every job over raw lines follows it.  An
+    object with a repeated key is an object; text after the value makes the line ``other``.
     """
     t = trim_json_ws(body)
-    shape = F.schema_of_variant(F.try_parse_json(t))
+    objects = F.forall(element_texts(t), lambda e: e.isNotNull())
     return (F.when(t.isNull() | (F.length(t) == 0), F.lit(BLANK))
             .when(t.rlike(r"^\[\s*\]$"), F.lit(EMPTY))
-            .when(t.startswith("{") & t.endswith("}") & shape.startswith("OBJECT"), F.lit(OBJECT))
-            .when(t.startswith("[") & t.endswith("]") & shape.startswith("ARRAY<OBJECT"), F.lit(ARRAY))
+            .when(~is_json(t), F.lit(OTHER))
+            .when(t.startswith("{"), F.lit(OBJECT))
+            .when(t.startswith("[") & objects, F.lit(ARRAY))
             .otherwise(F.lit(OTHER)))
 
 
@@ -107,25 +118,19 @@ def brand_of_file(source_file) -> Column:
 def records_of_lines(lines: DataFrame, schema: T.StructType | None = None, body: str = "body") -> DataFrame:
     """Explode each line into its records under ``schema`` as a ``record`` struct column.
 
-    Blank lines give nothing, ``[]`` gives nothing, objects one record, arrays
-    one per element and anything else one all-NULL record.  Other columns of
-    ``lines`` are kept.  Each line is trimmed and parsed once, in a projection
-    ahead of the generator, and its kind is read off the parse: strict
-    ``from_json`` returns NULL for malformed text and for arrays holding
-    anything but objects.
+    Blank lines and ``[]`` give nothing, objects one record, arrays one per element.
+    Anything else, also as an element, gives an all-NULL record.  Other columns of
+    ``lines`` are kept.
     """
     schema = schema if schema is not None else schema_for_brand()
-    staged = lines.select("*", trim_json_ws(body).alias("_t"),
-                          F.from_json(F.col(body), T.ArrayType(schema), STRICT_JSON).alias("_p"))
-    t, p = F.col("_t"), F.col("_p")
-    nothing = F.array().cast(T.ArrayType(schema))
-    all_null = F.array(F.lit(None).cast(schema))
-    is_object = t.startswith("{") & t.endswith("}") & p.isNotNull()
-    is_array = t.startswith("[") & t.endswith("]") & p.isNotNull()
-    recs = (F.when((F.length(t) == 0) | t.isNull(), nothing)
-            .when(is_object | is_array, p)
-            .otherwise(all_null))
-    return staged.select(*[F.col(c) for c in lines.columns], F.explode(recs).alias("record"))
+    staged = lines.select("*", trim_json_ws(body).alias("_t")).select("*", is_json(F.col("_t")).alias("_valid"))
+    t = F.col("_t")
+    texts = (F.when(t.isNull() | (F.length(t) == 0), F.array().cast("array<string>"))
+             .when(F.col("_valid") & t.startswith("{"), F.array(t))
+             .when(F.col("_valid") & t.startswith("["), element_texts(t))
+             .otherwise(F.array(F.lit(None).cast("string"))))
+    records = staged.select(*[F.col(c) for c in lines.columns], F.explode(texts).alias("_text"))
+    return records.withColumn("record", F.from_json("_text", schema, STRICT_JSON)).drop("_text")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType | None = None) -> DataFrame:

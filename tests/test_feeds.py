@@ -46,6 +46,24 @@ def test_parse_rules(spark):
     assert {r.brand for r in got} == {"clp"}
 
 
+def test_one_rule_for_lines(spark):
+    # Made-up feed lines for the test: text after the value, mixed arrays, repeated keys, number text.
+    bodies = ['{"placeId": 1} {"placeId": 2}', '{"placeId": 1}}', '[{"placeId": 4}, 5]', '[{"placeId": 4}, null]',
+              '{"placeId": 6, "placeId": 7}', '{"placeId": 8, "branchId": 12.5}', "{'placeId': 9}", '{"placeId": 10.0}',
+              '{"placeId": 3000000000}', '{"placeId": 11, "ensign": {"id": 1.0}}', '{"placeId": 12, "ensign": "x"}',
+              '{"placeId": 13, "temporaryClosures": [{"from": 1}]}', '{"placeId": 14, "geoCoordinates": null, "more": [1, "a"]}']
+    lines = lines_df(spark, bodies)
+    places = {}
+    for r in parse_lines(lines).collect():
+        places.setdefault(r.line_id, []).append(r.placeId)
+    assert places == {1: [None], 2: [None], 3: [4, None], 4: [4, None], 5: [7], 6: [8], 7: [None], 8: [None], 9: [None],
+                      10: [11], 11: [12], 12: [13], 13: [14]}
+    assert parse_lines(lines).where("line_id = 6").first().branchId == "12.5"
+    assert {r.line_id: r.reason for r in classify_lines(lines).collect()} == {
+        **dict.fromkeys([1, 2, 3, 4, 7], "invalid_json"), 5: None, 6: "bad_type", 8: "bad_place_id", 9: "bad_place_id",
+        10: "bad_type", 11: "bad_type", 12: "bad_type", 13: None}
+
+
 def test_quarantine_reasons(spark):
     # Made-up feed lines for the test, each broken in one deliberate way.
     bodies = ['{"placeId": 1}', "not json", "[]", '{"name": 1}', '{"placeId": null}',
