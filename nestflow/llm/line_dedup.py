@@ -1,15 +1,12 @@
 """Removing passages that repeat across documents, line by line.
 
-Every line with words is hashed.  Short runs of lines with ``GRAM_WORDS`` words or more
-are the units; of all units within each stretch of ``RUN_WORDS`` words the one with the
-smallest hash becomes a fingerprint (winnowing).  Any two documents that share a run of
-``RUN_WORDS`` words therefore share a fingerprint, while most units are never shuffled.
-
-Fingerprints found twice or more are joined with their first position: the smallest
-document id, then the first line.  From there the match is extended line by line in both
-directions, up to the neighbouring fingerprints, which extend on their own.  Lines
-matched this way repeat earlier text; runs of them with ``RUN_WORDS`` words or more are
-deleted.  The first copy of a line always stays.
+A passage is a run of whole lines with ``RUN_WORDS`` words or more; lines without words
+do not count.  Its shortest stretches, which fall under ``RUN_WORDS`` words without their
+first or without their last line, cover all its lines.  So every such stretch of a document
+is hashed as a whole, at most two a line, and a line repeats earlier text exactly if one of
+its stretches stands earlier in the corpus.  Where the stretch stands first does not matter
+for that, so each is compared with one position only: the smallest document id, then the
+first line.  Repeated lines are deleted; the first copy of a line always stays.
 """
 
 from __future__ import annotations
@@ -19,108 +16,79 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
-from xxhash import xxh64_digest
+from xxhash import xxh3_128_digest
 
 from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
 
-GRAM_WORDS = 25
 RUN_WORDS = 50
 
 
-def _signed(digest: bytes) -> int:
-    return int.from_bytes(digest, "big", signed=True)
-
-
-def winnow(text: str) -> Iterator[tuple[int, int, list[int], list[int]]]:
-    """Fingerprints of a text: ``(hash, line, before, after)``.
-
-    ``line`` counts lines with words.  ``before`` holds the hashes of the lines before it,
-    nearest first, back to the previous fingerprint; ``after`` those from it on, to the end of
-    the next fingerprint.
-    """
+def shortest_passages(text: str) -> Iterator[tuple[bytes, int, int]]:
+    """``(hash, begin, end)`` of each stretch of lines that has ``RUN_WORDS`` words, but not without its
+    first or not without its last line.  Only lines with words are counted."""
     lines = [words for line in text.split("\n") if (words := line.split())]
-    hashes = [xxh64_digest(" ".join(words)) for words in lines]
     total = [0, *accumulate(map(len, lines))]  # words before each line
     n = len(lines)
-    ends = [bisect_left(total, total[k] + GRAM_WORDS) for k in range(n)]
-    grams = [xxh64_digest(b"".join(hashes[k:end])) if end <= n else b"" for k, end in enumerate(ends)]
-    chosen: list[int] = []
+    if total[n] < RUN_WORDS:
+        return
+    hashes = [xxh3_128_digest(" ".join(words)) for words in lines]
+    ends = [bisect_left(total, words + RUN_WORDS) for words in total]
     for begin in range(n):
-        stretch = bisect_left(total, total[begin] + RUN_WORDS)
-        if stretch > n:
+        if ends[begin] > n:
             break
-        units = range(begin, next((k for k in range(begin, n) if ends[k] > stretch), n))
-        best = min(units, key=lambda k: (grams[k], -k))
-        if not chosen or best > chosen[-1]:
-            chosen.append(best)
-    numbers = [_signed(h) for h in hashes]
-    for last, at, following in zip([0, *chosen], chosen, [*chosen[1:], None]):
-        yield _signed(grams[at]), at, numbers[last:at][::-1], numbers[at:n if following is None else ends[following]]
+        for end in range(ends[begin], max(ends[begin] + 1, ends[begin + 1])):
+            yield xxh3_128_digest(b"".join(hashes[begin:end])), begin, end
 
 
-def fingerprint_rows(docs: DataFrame) -> DataFrame:
-    """``(hash, doc, text_hash, line, before, after)`` of ``docs`` ``(doc, text_hash, text)``."""
+def passage_rows(docs: DataFrame) -> DataFrame:
+    """``(doc, text_hash, hash, begin, end)`` of ``docs`` ``(doc, text_hash, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(k, *found) for k, text in enumerate(batch.column(2)) for found in winnow(text.as_py() or "")]
+            rows = [(k, *found) for k, text in enumerate(batch.column(2)) for found in shortest_passages(text.as_py() or "")]
             if rows:
-                k, gram, line, before, after = zip(*rows)
+                k, passage, begin, end = zip(*rows)
                 own = batch.select([0, 1]).take(pa.array(k))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(gram, pa.int64()), pa.array(line, pa.int32()),
-                     pa.array(before, pa.list_(pa.int64())), pa.array(after, pa.list_(pa.int64()))],
-                    ["doc", "text_hash", "hash", "line", "before", "after"])
+                    [*own.columns, pa.array(passage, pa.binary()), pa.array(begin, pa.int32()), pa.array(end, pa.int32())],
+                    ["doc", "text_hash", "hash", "begin", "end"])
 
     key = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc {key}, text_hash long, hash long, line int, before array<long>, after array<long>")
-
-
-def _same_until(a: Column, b: Column) -> Column:
-    """How many leading elements two arrays share."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
+    return docs.mapInArrow(run, f"doc {key}, text_hash long, hash binary, begin int, end int")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc, text_hash, matches)``: ranges of lines ``(begin, end)`` that stand earlier in the corpus."""
-    rows = cut_lineage(fingerprint_rows(docs), "line-fingerprints")
-    often = cut_lineage(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-fingerprints")
+    rows = cut_lineage(passage_rows(docs), "passages")
+    often = cut_lineage(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-passages")
     rows = cut_lineage(rows.join(often, "hash", "left_semi"), "repeated-rows")
     # Null ids sort first, as elsewhere in Spark.
-    first = rows.groupBy("hash").agg(F.min(F.struct("doc", "text_hash", "line", "before", "after")).alias("first"))
-    pairs = rows.join(cut_lineage(first, "first-positions"), "hash").where(
-        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("line") == F.col("first.line"))))
-    match = F.struct((F.col("line") - _same_until(F.col("before"), F.col("first.before"))).alias("begin"),
-                     (F.col("line") + _same_until(F.col("after"), F.col("first.after"))).alias("end"))
-    return pairs.select("doc", "text_hash", match.alias("match")).groupBy("doc", "text_hash").agg(F.collect_list("match").alias("matches"))
+    first = rows.groupBy("hash").agg(F.min(F.struct("doc", "text_hash", "begin")).alias("first"))
+    later = rows.join(cut_lineage(first, "first-positions"), "hash").where(
+        ~F.struct("doc", "text_hash", "begin").eqNullSafe(F.col("first")))
+    return later.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("matches"))
 
 
-def delete_runs(text: str, matches: list[dict]) -> str:
-    """``text`` without its runs of matched lines that have ``RUN_WORDS`` words or more."""
+def delete_lines(text: str, matches: list[dict]) -> str:
+    """``text`` without its matched lines and the blank lines between them."""
     lines = text.split("\n")
     worded = [k for k, line in enumerate(lines) if line.split()]
-    matched = sorted({k for m in matches for k in range(m["begin"], m["end"])})
+    matched = {k for m in matches for k in range(m["begin"], m["end"])}
     gone: set[int] = set()
-    run: list[int] = []
-    for k in [*matched, -1]:
-        if run and k != run[-1] + 1:
-            if sum(len(lines[worded[r]].split()) for r in run) >= RUN_WORDS:
-                gone.update(range(worded[run[0]], worded[run[-1]] + 1))
-            run = []
-        run.append(k)
-    return "\n".join(line for k, line in enumerate(lines) if k not in gone) if gone else text
+    for k in matched:
+        gone.update(range(worded[k], worded[k + 1] if k + 1 in matched else worded[k] + 1))
+    return "\n".join(line for k, line in enumerate(lines) if k not in gone)
 
 
 @arrow_udf(StringType())
-def _without_runs(text: pa.Array, matches: pa.Array) -> pa.Array:
+def _without_lines(text: pa.Array, matches: pa.Array) -> pa.Array:
     """Cleaned texts; null where the text is null."""
-    return pa.array([None if t is None else delete_runs(t, m) for t, m in zip(text.to_pylist(), matches.to_pylist())], pa.string())
+    return pa.array([None if t is None else delete_lines(t, m) for t, m in zip(text.to_pylist(), matches.to_pylist())], pa.string())
 
 
 def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -137,7 +105,8 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     same = F.col("doc").eqNullSafe(F.col("found_doc")) & (F.col("text_hash") == F.col("found_hash"))
     # Only texts with matches go through Python.
     matched = F.when(F.col("matches").isNotNull(), text)
-    cleaned = keyed.join(found, same, "left").select("row", _without_runs(matched, "matches").alias("cleaned"))
+    # Merged at any size: the number of documents with matches grows with the corpus.
+    cleaned = keyed.join(found.hint("merge"), same, "left").select("row", _without_lines(matched, "matches").alias("cleaned"))
     changed = F.coalesce(F.col("cleaned") != text, F.lit(False))
     cleaned = cleaned.where(~changed | F.col("cleaned").rlike(r"\S"))
     columns = {c: F.col("row")[c] for c in docs.columns} | {text_column: F.coalesce("cleaned", text)}

@@ -137,6 +137,17 @@ def test_line_dedup_removes_later_passages_only(spark, odd_docs, empty_docs):
     assert line_dedup.dedup_lines(empty_docs).count() == 0
 
 
+def test_line_dedup_finds_passages_around_a_frequent_line(spark):
+    # Made-up lines: the first one of the repeated passage also stands alone in an earlier document.
+    docs, expected = [], {}
+    for n in range(8):  # whichever line has the smaller hash
+        common, other, rest = (" ".join(f"{name}{n}w{k}" for k in range(30)) for name in ("common", "other", "rest"))
+        docs += [(3 * n, f"{common}\n{other}"), (3 * n + 1, f"{common}\n{rest}"), (3 * n + 2, f"{common}\n{rest}\nown end")]
+        expected[3 * n + 2] = "own end"
+    left = line_dedup.dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in left} == dict(docs) | expected
+
+
 def test_benchmark_items_are_found_despite_replaced_words(spark, odd_docs, empty_docs):
     rng = random.Random(2)
     items = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in (15, 20, 40)]
