@@ -7,9 +7,13 @@ A node's importance is the larger of two entropies over the host's pages, both s
 text below it).  A menu is the same everywhere and scores near 0, an article near 1.
 
 A page keeps the text of its ``article`` or ``main`` elements or, without any, of its
-whole body.  Elements named as navigation, advertising, comments and the like are left
-out, and so are the branches of low importance outside ``article`` and ``main``.  Text that
-many copied pages share is therefore safe where the page marks it as its article.
+whole body.  Elements whose tag or role says navigation, form and the like are left out,
+and so are the branches of low importance outside ``article`` and ``main``.  Text that many
+copied pages share is therefore safe where the page marks it as its article.
+
+A class or id that speaks of advertising, comments or sharing lowers an element's importance,
+also inside an article, but never decides alone: an article has headings such as
+``related-work``.  It says nothing about the elements that hold the article or are it.
 
 Tree statistics are counted per task before they are shuffled, so a host that holds a
 third of all pages meets no single task.
@@ -18,14 +22,13 @@ third of all pages meets no single task.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from nestflow.llm.url_filter import url_parts
 from nestflow.runtime import cut_lineage
@@ -34,7 +37,8 @@ from nestflow.sources.tables import read_table
 #: Branches below this importance go, if they stand on enough of the host's pages.
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 5
-MIN_PAGE_SHARE = 0.1
+#: What a listed name leaves of an element's importance.
+NAMED_IMPORTANCE = 0.5
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby "
@@ -61,15 +65,17 @@ class Element:
     """An element of a page: its path of tags and classes, its parent, and whether its text can be main text.
 
     ``frame`` marks the page's frame: ``html``, ``body`` and all that hold an ``article`` or ``main``.
+    ``named`` marks a listed word in its class or id, ``judged`` that its importance decides about it.
     """
 
-    __slots__ = ("tag", "path", "parent", "noise", "main", "frame", "kids", "texts")
+    __slots__ = ("tag", "path", "parent", "noise", "main", "frame", "named", "judged", "kids", "texts")
 
     def __init__(self, tag: str, names: str, parent: Element | None):
         self.tag, self.parent, self.kids, self.texts = tag, parent, [], []
         self.path = xxh64_intdigest(f"{parent.path if parent else ''}/{tag}.{names}") >> 1
         self.main = bool(parent and parent.main) or tag in ("article", "main")
         self.noise = bool(parent and parent.noise)
+        self.named = self.judged = False
         self.frame = tag in ("html", "body")
         if tag in ("article", "main"):
             while parent and not parent.frame:
@@ -85,6 +91,26 @@ class PageTree(HTMLParser):
         self.elements, self.pieces = [self.top], []
         self.feed(html)
         self.close()
+        self._choose_judged()
+
+    def _choose_judged(self) -> None:
+        """Mark the elements that importance decides about: all outside articles, and named ones with all they hold."""
+        node = self._article() if any(e.named for e in self.elements) else None
+        while node:
+            node.named, node = False, node.parent
+        for node in self.elements[1:]:
+            node.named &= node.tag not in ("html", "body")
+            node.judged = node.parent.judged or node.named or not (node.frame or node.main)
+
+    def _article(self) -> Element | None:
+        """The ``article`` with the most text or, without any, the ``main`` with the most."""
+        for tag in ("article", "main"):
+            if found := [e for e in self.elements if e.tag == tag and not e.noise]:
+                size = {id(e): sum(map(len, e.texts)) for e in self.elements}
+                for e in reversed(self.elements[1:]):
+                    size[id(e.parent)] += size[id(e)]
+                return max(found, key=lambda e: size[id(e)])
+        return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         ends, node = _ENDS.get(tag, ()), self.at
@@ -98,8 +124,9 @@ class PageTree(HTMLParser):
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower() if given else ""
         node = Element(tag, names, self.at)
         words = set(_WORD.findall(names)) if names else set()
-        node.noise |= (tag in _NOISE_TAGS or bool(words & _NOISE_WORDS) or "hidden" in given
-                       or given.get("role") in _NOISE_ROLES or not node.main and (tag == "header" or bool(words & _PAGE_HEADERS)))
+        node.named = bool(words & _NOISE_WORDS) or not node.main and bool(words & _PAGE_HEADERS)
+        node.noise |= (tag in _NOISE_TAGS or "hidden" in given or given.get("role") in _NOISE_ROLES
+                       or not node.main and tag == "header")
         self.at.kids.append(tag)
         self.elements.append(node)
         if tag == "br":
@@ -131,7 +158,7 @@ def main_text(html: str, unimportant: frozenset[int] = frozenset()) -> str:
     """
     tree = PageTree(html)
     for node in tree.elements[1:]:
-        node.noise |= node.parent.noise or (not node.main and not node.frame and node.path in unimportant)
+        node.noise |= node.parent.noise or (node.judged and node.path in unimportant)
     whole = not any(e.main and not e.noise for e in tree.elements)
     blocks, block = [], []
     for node, text in [*tree.pieces, (tree.top, None)]:
@@ -144,51 +171,47 @@ def main_text(html: str, unimportant: frozenset[int] = frozenset()) -> str:
     return text if text or not unimportant else main_text(html)
 
 
-def style_rows(html: str) -> Iterator[tuple[int, int, int]]:
-    """``(path, presentation, content)`` of each element path outside articles: hashes of child tags and of the text below."""
-    tree = PageTree(html)
-    below: dict[int, list[str]] = {}
-    kids: dict[int, list[str]] = {}
-    for node in reversed(tree.elements):
-        if node.parent and not (node.main or node.noise or node.frame):
-            below.setdefault(node.path, []).extend(node.texts)
-            kids.setdefault(node.path, []).extend(node.kids)
-            if not node.parent.frame:
-                below.setdefault(node.parent.path, []).append(str(xxh64_intdigest("".join(below[node.path]))))
-    for path, texts in below.items():
-        yield path, xxh64_intdigest(" ".join(kids.get(path, ()))) >> 1, xxh64_intdigest("".join(texts)) >> 1
+def style_rows(html: str) -> Iterator[tuple[int, bool, int, int]]:
+    """``(path, named, presentation, content)`` of each judged element path: hashes of child tags and of the text below."""
+    found: dict[int, tuple[bool, list[str], list[str]]] = {}
+    for node in reversed(PageTree(html).elements):
+        if node.judged and not node.noise:
+            text = xxh64_hexdigest("".join(node.texts))
+            node.parent.texts.append(text)
+            _, kids, texts = found.setdefault(node.path, (node.named, [], []))
+            kids.extend(node.kids)
+            texts.append(text)
+    for path, (named, kids, texts) in found.items():
+        yield path, named, xxh64_intdigest(" ".join(kids)) >> 1, xxh64_intdigest("".join(texts)) >> 1
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``(host, paths)`` from ``pages`` ``(host, html)``: the element paths of low importance of each host.
+    """``(host, page, paths)`` from ``pages`` ``(host, page, html)``: the element paths of low importance on each page.
 
-    Only paths on at least ``MIN_PAGES`` pages and ``MIN_PAGE_SHARE`` of the host's pages count, which
-    bounds a host's list by ten times the elements of a page.
+    Only paths on at least ``MIN_PAGES`` pages of the host count.  Pages without such paths are left out.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter[tuple] = Counter()
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen[host, 0, 0, 0] += 1
-                for path, presentation, content in style_rows(html.as_py() or ""):
-                    seen[host, path, 0, presentation] += 1
-                    seen[host, path, 1, content] += 1
-            if seen:
-                columns = [pa.array(c) for c in zip(*((*key, n) for key, n in seen.items()))]
-                yield pa.RecordBatch.from_arrays(columns, ["host", "path", "kind", "value", "n"])
-
-    rows = pages.mapInArrow(count, "host string, path long, kind long, value long, n long")
-    values = rows.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"))
+            rows = [(k, *row) for k, html in enumerate(batch.column(2)) for row in style_rows(html.as_py() or "")]
+            if rows:
+                k, path, named, presentation, content = zip(*rows)
+                own = batch.select([0, 1]).take(pa.array(k))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(path, pa.int64()), pa.array(named), pa.array(presentation, pa.int64()), pa.array(content, pa.int64())],
+                    ["host", "page", "path", "named", "presentation", "content"])
+
+    elements = cut_lineage(pages.mapInArrow(
+        run, "host string, page long, path long, named boolean, presentation long, content long"), "page-elements")
+    values = elements.select("host", "path", F.posexplode(F.array("presentation", "content")).alias("kind", "value"))
+    values = values.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     spread = F.when(F.sum("n") > 1, 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))).otherwise(1.0)
     nodes = values.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), spread.alias("entropy"))
     nodes = nodes.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
-    # Path 0 stands for the whole page and so has the host's number of pages.
-    low = F.when((F.col("path") != 0) & (F.col("importance") < MIN_IMPORTANCE) & (F.col("pages") >= MIN_PAGES),
-                 F.struct("path", "pages"))
-    hosts = nodes.groupBy("host").agg(F.max(F.when(F.col("path") == 0, F.col("pages"))).alias("all"), F.collect_list(low).alias("low"))
-    paths = F.transform(F.filter("low", lambda x: x["pages"] >= MIN_PAGE_SHARE * F.col("all")), lambda x: x["path"])
-    return hosts.select("host", paths.alias("paths")).where(F.size("paths") > 0)
+    low = nodes.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") * NAMED_IMPORTANCE < MIN_IMPORTANCE))
+    importance = F.col("importance") * F.when(F.col("named"), NAMED_IMPORTANCE).otherwise(1.0)
+    found = elements.join(cut_lineage(low, "site-styles"), ["host", "path"]).where(importance < MIN_IMPORTANCE)
+    return found.groupBy("host", "page").agg(F.collect_set("path").alias("paths"))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -199,8 +222,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     one site.  Repeated rows are treated alike; other input columns are not carried along.
     """
     host = url_parts(F.col(url_column))[0]
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("html"))
-    branches = cut_lineage(unimportant_branches(rows.select("host", "html")), "site-styles")
+    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"),
+                        F.xxhash64(html_column).alias("page"), F.col(html_column).alias("html"))
+    branches = cut_lineage(unimportant_branches(rows.select("host", "page", "html")), "unimportant-branches")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +232,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_column, url_column, "text"])
 
     key = pages.schema[id_column].dataType.simpleString()
-    return rows.join(branches, "host", "left").select("id", "url", "html", "paths").mapInArrow(
+    return rows.join(branches, ["host", "page"], "left").select("id", "url", "html", "paths").mapInArrow(
         run, f"`{id_column}` {key}, `{url_column}` string, text string")
 
 

@@ -196,6 +196,17 @@ def test_page_text(spark):
     assert texts == {k: f"Title {k}\ntext {k} & more" for k in range(8)} | {8: "", 9: "", 10: "one\ntwo"}
 
 
+def test_page_text_keeps_articles_with_listed_names(spark):
+    # Made-up pages of one site.
+    def page(k):
+        return (f"<html class='menu'><body class='has-sidebar'><div id='social'><article class='social-share'><h2 id='related-work'>Work {k}</h2>"
+                f"<p>text {k}, long enough<div class='share'>Tell all</div></article></div><div class='related'><article>See also</article></div></body></html>")
+
+    pages = [(k, f"http://a.b/{k}", page(k)) for k in range(8)] + [(8, "http://c.d/", "<body class='no-sidebar'><p>one")]
+    texts = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {k: f"Work {k}\ntext {k}, long enough" for k in range(8)} | {8: "one"}
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["http://Shop.COM/a", "https://www.example.com/en/1", "http://example.com/en/2", "http://x.example.com/en/2", "http://a.net/es/1?x=1",
             "http://notcom/", "http://a.com?x=/", "no scheme", None, ""]
