@@ -207,6 +207,13 @@ def test_page_text_keeps_articles_with_listed_names(spark):
     assert texts == {k: f"Work {k}\ntext {k}, long enough" for k in range(8)} | {8: "one"}
 
 
+def test_page_text_drops_menus_of_rare_templates(spark):
+    # A made-up site with 20 templates, each on a twentieth of its pages.
+    pages = [(k, f"http://a.b/{k}", f"<body><div class='t{k % 20}'><ul><li>Same<li>links</ul></div><p>text {k}") for k in range(120)]
+    texts = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {k: f"text {k}" for k in range(120)}
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["http://Shop.COM/a", "https://www.example.com/en/1", "http://example.com/en/2", "http://x.example.com/en/2", "http://a.net/es/1?x=1",
             "http://notcom/", "http://a.com?x=/", "no scheme", None, ""]
