@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -186,6 +187,24 @@ def test_benchmark_items_are_found_despite_replaced_words(spark, odd_docs, empty
     assert decontamination.find_items(empty_docs, items).count() == decontamination.find_items(docs, items.where("false")).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Made-up items: 1 to 14 words, and sentences in scripts without spaces.
+    items = {n: [f"item{n}w{k}" for k in range(n)] for n in range(1, 15)}
+    docs, expected = [], set()
+    for n, words in items.items():
+        for replaced in combinations(range(n), n // 5):
+            expected.add((len(docs), n))
+            docs.append((len(docs), "before " + " ".join("other" if k in replaced else w for k, w in enumerate(words)) + " after"))
+    unspaced = {20: "水在多少度时会结冰", 21: "東京はどこの国の首都ですか", 22: "เมืองหลวงของไทยคืออะไร"}
+    for n, text in unspaced.items():
+        expected.add((len(docs), n))
+        docs.append((len(docs), f"前{text}后"))
+    docs.append((len(docs), "item2w1 item2w0 item4w0 item4w1 item4w2"))
+    rows = [(n, " ".join(words)) for n, words in items.items()] + list(unspaced.items())
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(rows, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_page_text(spark):
     def page(k):
         return (f"<html><body><div class='top'>Shop<p>since 1900</div><div id='content'><h2>Title {k}</h2>text  {k} &amp; more"
