@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestflow.runtime import cut_lineage
 from nestflow.sources.schemas import schema_for_brand
 
 
@@ -26,44 +27,55 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     """Read JSON files under ``path``.
 
     With ``schema`` the records are read under it (absent fields are NULL);
-    without, Spark infers one.  ``name_contains`` restricts the scan to files
+    without, Spark infers one, and keys that differ only in case give one column each, the
+    later ones with a number after their name (``PlaceId_2``).  ``name_contains`` restricts the scan to files
     whose name contains that text, and raises when no file matches.
     """
     reader = spark.read.options(**options)
     if name_contains is not None:
         reader = reader.option("pathGlobFilter", f"*{name_contains}*")
-    if schema is None:
-        schema = _case_unique(_infer(spark, reader, path))
-    df = reader.schema(schema).json(path)
+    df = _read_inferred(spark, reader, path) if schema is None else reader.schema(schema).json(path)
     if name_contains is not None and not df.inputFiles():
         raise FileNotFoundError(f"no file under {path} has a name containing {name_contains!r}")
     return df
 
 
-def _infer(spark: SparkSession, reader, path: str) -> T.StructType:
-    """Infer the files' schema with case-sensitive names, so keys such as ``placeId`` and
-    ``PlaceId`` are told apart during inference."""
+def _read_inferred(spark: SparkSession, reader, path: str) -> DataFrame:
+    """Read under an inferred schema with case-sensitive names, so keys such as ``placeId`` and
+    ``PlaceId`` are told apart, then rename what a case-insensitive session could not address."""
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        return reader.json(path).schema
+        df = reader.json(path)
+        schema = _case_unique(df.schema)
+        if schema == df.schema:
+            return df
+        df = df.toDF(*schema.names)
+        # Casts between structs go by position and so rename their fields.
+        renamed = df.select(*(F.col("`" + f.name.replace("`", "``") + "`").cast(f.dataType).alias(f.name) for f in schema.fields))
+        # Written here, since a case-insensitive session cannot run a scan with such keys.
+        return cut_lineage(renamed, "json-records")
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
 
 
 def _case_unique(dt: T.DataType) -> T.DataType:
-    """Keep one field per case-insensitive name at every level, preferring a name that starts
-    in lower case; the file reader still matches keys exactly, so the other spelling reads as
-    absent."""
+    """Number the fields whose names differ only in case, at every level; a name that starts in
+    lower case stays as it is."""
     if isinstance(dt, T.StructType):
-        chosen: dict[str, T.StructField] = {}
-        for f in dt.fields:
-            key = f.name.lower()
-            if key not in chosen or (f.name[:1].islower() and not chosen[key].name[:1].islower()):
-                chosen[key] = f
-        keep = {id(f) for f in chosen.values()}
-        return T.StructType([T.StructField(f.name, _case_unique(f.dataType), f.nullable)
-                             for f in dt.fields if id(f) in keep])
+        taken = {f.name.lower() for f in dt.fields}
+        seen: set[str] = set()
+        names: dict[str, str] = {}
+        for name in sorted(dt.names, key=lambda name: not name[:1].islower()):
+            names[name] = name
+            if name.lower() in seen:
+                n = 2
+                while f"{name}_{n}".lower() in taken:
+                    n += 1
+                names[name] = f"{name}_{n}"
+                taken.add(names[name].lower())
+            seen.add(name.lower())
+        return T.StructType([T.StructField(names[f.name], _case_unique(f.dataType), f.nullable) for f in dt.fields])
     if isinstance(dt, T.ArrayType):
         return T.ArrayType(_case_unique(dt.elementType), dt.containsNull)
     return dt

@@ -151,3 +151,16 @@ def test_json_reader_edge_cases(spark, tmp_path):
     got = sorted(((r.id, r.p) for r in read_json(spark, str(folder), schema=schema).collect()), key=key)
     assert got == sorted([(1, None), (2, None), (None, "1000"), (None, "a"), (None, None), (2, None)],
                          key=key)
+
+
+def test_inferred_scan_keeps_keys_that_differ_in_case(spark, tmp_path):
+    from nestflow.sources.json_feed import read_json
+
+    # Made-up records.
+    (tmp_path / "a.json").write_text('{"PlaceId": 1, "placeId": 2, "list": [{"b": 3, "B": 4}]}\n{"PlaceId": 5, "placeid_2": 6}\n')
+    found = read_json(spark, str(tmp_path))
+    assert sorted(found.columns) == ["PlaceId_3", "list", "placeId", "placeid_2"]
+    rows = [r.asDict(recursive=True) for r in found.orderBy("PlaceId_3").collect()]
+    assert rows == [{"PlaceId_3": 1, "placeId": 2, "placeid_2": None, "list": [{"b": 3, "B_2": 4}]},
+                    {"PlaceId_3": 5, "placeId": None, "placeid_2": 6, "list": None}]
+    assert found.select("placeId").where("placeId = 2").count() == 1
