@@ -28,9 +28,9 @@ def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
 def index_column(df: DataFrame, column: str, vocabulary: DataFrame, output: str | None = None) -> DataFrame:
     """Append ``output`` (default ``<column>_index``): the label's index, else the vocabulary size.
 
-    The size is a scalar subquery and the join strategy is left to adaptive
-    execution, which broadcasts the vocabulary once its real size is known
-    to be small and shuffles otherwise.
+    The size is a scalar subquery and the join strategy is left to Spark.  Pass a vocabulary
+    that was read from storage: its size is known before planning, so a small one is broadcast
+    and the rows are not shuffled on a handful of labels.
     """
     output = output or f"{column}_index"
     vocab = vocabulary.select(F.col("label").alias("_label"), F.col("label_index").alias("_idx"))

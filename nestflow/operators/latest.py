@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nestflow.functions.dates import utc_date
 from nestflow.operators.nested import q
@@ -39,6 +40,22 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return picked.select(*[F.col(q(c)) if c in keys else F.col("_row").getField(c).alias(c) for c in cols])
 
 
+def latest_filled(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per non-NULL ``keys``: each other column's value from the latest row, by ``order``, that has one.
+
+    NULL and blank text do not count as a value; an empty array does.  Rows tied on ``order``
+    give the greatest of their values.  A column that is never filled is NULL.
+    """
+    def picked(field: T.StructField):
+        value = F.col(q(field.name))
+        filled = value.rlike(r"\S") if isinstance(field.dataType, T.StringType) else value.isNotNull()
+        latest = F.max(F.when(filled, F.struct(*(F.col(q(c)).alias(f"order_{k}") for k, c in enumerate(order)), value.alias("value"))))
+        return latest["value"].alias(field.name)
+
+    keyed = df.na.drop(subset=[q(k) for k in keys])
+    return keyed.groupBy(*(q(k) for k in keys)).agg(*(picked(f) for f in df.schema.fields if f.name not in keys)).select(*map(q, df.columns))
+
+
 def latest_place_rows(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest record of every non-NULL place: greatest ``pulled_at``, then ``ingested_at``.
 

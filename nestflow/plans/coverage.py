@@ -149,6 +149,29 @@ def merged_closures(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_announcements")).drop("_g")
 
 
+def opening_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place and day the opening hours last announced for it, overruled by temporary closures.
+
+    ``state`` is ``temporarily_closed`` where the same announcement lists a closure over that
+    day, else ``open``, ``closed`` or ``unknown``; only open days have times.  A later pull
+    replaces an earlier one, whenever it landed.
+    """
+    feed = place_feed(spark, tables_dir).where(F.col("placeId").isNotNull())
+    listed = feed.select("placeId", "brand", "pulled_at", "ingested_at", "temporaryClosures",
+                         F.posexplode("placeSearchOpeningHours").alias("at", "entry"))
+    listed = listed.withColumn("day", iso_date("entry.date")).where(F.col("day").isNotNull())
+    closed = F.exists("temporaryClosures", lambda c: F.col("day").between(iso_date(c["from"]), iso_date(c["till"])))
+    is_open = F.col("entry.isOpenForTheDay")
+    state = (F.when(closed, "temporarily_closed").when(is_open, "open").when(~is_open, "closed").otherwise("unknown"))
+    entry = F.struct("pulled_at", "ingested_at", (-F.col("at")).alias("first"), "brand", state.alias("state"), "entry.opens", "entry.closes")
+    latest = listed.groupBy("placeId", "day").agg(F.max(entry).alias("e"))
+
+    def when_open(column: str) -> Column:
+        return F.when(F.col("e.state") == "open", F.col(f"e.{column}")).alias(column)
+
+    return latest.select("placeId", "day", "e.brand", "e.state", when_open("opens"), when_open("closes"))
+
+
 def closure_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per place, all announced temporary closures merged into disjoint date intervals."""
     return merged_closures(place_feed(spark, tables_dir))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from nestflow.functions.postal import PROVINCE_RANGES, province_of
 from nestflow.operators.crypto import current_key, decrypt_columns, encrypt_columns, key_by_id, reencrypt_columns
 from nestflow.operators.encoding import fit_vocabulary, index_column
-from nestflow.operators.latest import latest_place_rows
-from nestflow.operators.nested import flatten
-from nestflow.runtime import local_path, new_work_dir
+from nestflow.operators.latest import latest_filled, latest_place_rows
+from nestflow.operators.nested import expand_structs, flatten
+from nestflow.runtime import cut_lineage, local_path, new_work_dir
 from nestflow.sinks.parquet import publish, read_partitioned, write_partitioned
 from nestflow.sources.json_feed import parse_lines
 from nestflow.sources.schemas import RECORD_FIELDS
@@ -74,8 +74,11 @@ def curated_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_service_index(flat: DataFrame) -> DataFrame:
-    """Append ``handoverServices_index`` from the vocabulary fitted on these same rows."""
-    return index_column(flat, "handoverServices", fit_vocabulary(flat, "handoverServices"))
+    """Append ``handoverServices_index`` from the vocabulary fitted on these same rows.
+
+    The vocabulary is written first, so the planner knows how small it is and leaves the rows in place.
+    """
+    return index_column(flat, "handoverServices", cut_lineage(fit_vocabulary(flat, "handoverServices"), "vocabulary"))
 
 
 def curated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +122,30 @@ def curated_row_audit(spark: SparkSession, tables_dir: str, targets: dict[str, s
     return spark.createDataFrame(rows, "province string, rows_written bigint")
 
 
+# ---------------------------------------------------------------- master records
+
+def master_places(feed: DataFrame) -> DataFrame:
+    """One record per place from its whole history, so that gaps in the latest pull lose nothing.
+
+    Each column holds the last value that was filled, whichever pull it came from.
+    ``last_seen`` is the latest pull with the place.  Opening hours are left out.
+    """
+    fields = [c for c in RECORD_FIELDS if c != "placeSearchOpeningHours"]
+    records = expand_structs(feed.select(*fields, "brand", "pulled_at", "ingested_at"))
+    master = latest_filled(records, ["placeId"], ["pulled_at", "ingested_at"]).drop("ingested_at")
+    return master.withColumnRenamed("pulled_at", "last_seen").withColumn("province", province_of(F.col("address_postalcode")))
+
+
+def publish_master_places(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the master records, partitioned by province and with street and house number as
+    tokens, in place of what ``target`` held; return them read back."""
+    target = target or default_targets(spark, "master-places")["local"]
+    master = master_places(place_feed(spark, tables_dir))
+    sealed = encrypt_columns(master, ADDRESS_SECRETS, current_key(cipher_keys(spark, tables_dir)))
+    write_partitioned(sealed, target, "province")
+    return read_partitioned(spark, target, sealed.schema, "province")
+
+
 # ---------------------------------------------------------------- address tokens
 
 def address_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.encoding import fit_vocabulary, index_column
 from nestflow.operators.nested import flatten
+from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import place_feed
 
 SERVICE = "handoverServices"
@@ -30,7 +31,7 @@ def apply_saved_vocabulary(spark: SparkSession, tables_dir: str,
     """Index pulls at or after ``cutoff`` with the vocabulary fitted on earlier pulls."""
     feed = place_feed(spark, tables_dir)
     c = F.lit(cutoff)
-    vocab = fit_vocabulary(fitting_rows(feed.where(F.col("pulled_at") < c)), SERVICE)
+    vocab = cut_lineage(fit_vocabulary(fitting_rows(feed.where(F.col("pulled_at") < c)), SERVICE), "vocabulary")
     newer = fitting_rows(feed.where(F.col("pulled_at") >= c))
     indexed = index_column(newer, SERVICE, vocab)
     return indexed.select("placeId", "brand", "pulled_at", SERVICE, f"{SERVICE}_index")

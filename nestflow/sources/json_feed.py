@@ -14,6 +14,7 @@ their fraction (``12.50`` becomes ``12.5``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,16 +29,18 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
     With ``schema`` the records are read under it (absent fields are NULL);
     without, Spark infers one, and keys that differ only in case give one column each, the
-    later ones with a number after their name (``PlaceId_2``).  ``name_contains`` restricts the scan to files
-    whose name contains that text, and raises when no file matches.
+    later ones with a number after their name (``PlaceId_2``).  ``name_contains`` restricts the scan to files,
+    or folders of part files, whose name contains that text, and raises when there is none.
     """
-    reader = spark.read.options(**options)
-    if name_contains is not None:
-        reader = reader.option("pathGlobFilter", f"*{name_contains}*")
-    df = _read_inferred(spark, reader, path) if schema is None else reader.schema(schema).json(path)
-    if name_contains is not None and not df.inputFiles():
-        raise FileNotFoundError(f"no file under {path} has a name containing {name_contains!r}")
-    return df
+    # Folders are searched at every depth, and their names add no columns.
+    reader = spark.read.option("recursiveFileLookup", "true").options(**options)
+    chosen = path if name_contains is None else f"{path.rstrip('/')}/*{name_contains}*"
+    try:
+        return _read_inferred(spark, reader, chosen) if schema is None else reader.schema(schema).json(chosen)
+    except AnalysisException as error:
+        if name_contains is not None and error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"nothing under {path} has a name containing {name_contains!r}") from error
+        raise
 
 
 def _read_inferred(spark: SparkSession, reader, path: str) -> DataFrame:
