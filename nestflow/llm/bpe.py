@@ -138,6 +138,8 @@ class TextEncoder:
     def _chunk(self, chunk: str) -> bytes:
         if parts := self.rules.parts(chunk):
             return b"".join([self.ids[p] for p in parts])
+        if word := self.rules.symbols(chunk):
+            return array("I", self.automaton.encode(word)).tobytes()
         ids: list[int] = []
         for part in self.marks.split(chunk):
             ids += [self.special[part]] if part in self.special else self._plain(part)

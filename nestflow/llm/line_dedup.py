@@ -1,12 +1,18 @@
-"""Removing passages that repeat across documents, line by line.
-
-A passage is a run of whole lines with ``RUN_WORDS`` words or more; lines without words
-do not count.  Its shortest stretches, which fall under ``RUN_WORDS`` words without their
-first or without their last line, cover all its lines.  So every such stretch of a document
-is hashed as a whole, at most two a line, and a line repeats earlier text exactly if one of
-its stretches stands earlier in the corpus.  Where the stretch stands first does not matter
-for that, so each is compared with one position only: the smallest document id, then the
-first line.  Repeated lines are deleted; the first copy of a line always stays.
+"""Removing passages that repeat across documents, by winnowing over line hashes.
+
+A passage is a run of whole lines with ``RUN_WORDS`` words or more; lines without words do not
+count.  A window slides over the lines of a text: each stretch that falls under ``RUN_WORDS``
+words without its first or without its last line.  The smallest line hash of a window is its
+fingerprint.  Equal windows have equal fingerprints wherever they stand, so a fingerprint that
+the corpus holds once rules out a repeat, and only the others are looked at further.
+
+Around each of these, matches extend over the lines before and after it: every window that has
+this fingerprint is compared as a whole, by a hash of all its lines, with the place where the
+same lines stand first.  Neighbouring matches overlap and so add up to the full repeated run.
+Comparing whole windows keeps frequent lines from pairing up with everything.
+
+The later run is deleted.  A repeat that overlaps its own first copy does not count, so one
+whole copy of a refrain stays.
 """
 
 from __future__ import annotations
@@ -22,15 +28,19 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
 
+from nestflow.llm.bpe import slices
+from nestflow.llm.words import release_kept
 from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
 
 RUN_WORDS = 50
 
 
-def shortest_passages(text: str) -> Iterator[tuple[bytes, int, int]]:
-    """``(hash, begin, end)`` of each stretch of lines that has ``RUN_WORDS`` words, but not without its
-    first or not without its last line.  Only lines with words are counted."""
+def windows(text: str) -> Iterator[tuple[int, list[tuple[bytes, int, int]]]]:
+    """The fingerprints of a text, each with the windows ``(hash, begin, end)`` that have it.
+
+    Lines are numbered among those with words.
+    """
     lines = [words for line in text.split("\n") if (words := line.split())]
     total = [0, *accumulate(map(len, lines))]  # words before each line
     n = len(lines)
@@ -38,40 +48,53 @@ def shortest_passages(text: str) -> Iterator[tuple[bytes, int, int]]:
         return
     hashes = [xxh3_128_digest(" ".join(words)) for words in lines]
     ends = [bisect_left(total, words + RUN_WORDS) for words in total]
+    smallest, held = -1, []
     for begin in range(n):
         if ends[begin] > n:
             break
         for end in range(ends[begin], max(ends[begin] + 1, ends[begin + 1])):
-            yield xxh3_128_digest(b"".join(hashes[begin:end])), begin, end
+            at = min(range(begin, end), key=hashes.__getitem__)
+            if at != smallest and held:
+                yield int.from_bytes(hashes[smallest][:8], "little", signed=True), held
+                held = []
+            smallest = at
+            held.append((xxh3_128_digest(b"".join(hashes[begin:end])), begin, end))
+    yield int.from_bytes(hashes[smallest][:8], "little", signed=True), held
 
 
-def passage_rows(docs: DataFrame) -> DataFrame:
-    """``(doc, text_hash, hash, begin, end)`` of ``docs`` ``(doc, text_hash, text)``."""
+def fingerprint_rows(docs: DataFrame) -> DataFrame:
+    """``(doc, text_hash, fingerprint, windows)`` of ``docs`` ``(doc, text_hash, text)``."""
+    window = pa.struct([("hash", pa.binary()), ("begin", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
-            rows = [(k, *found) for k, text in enumerate(batch.column(2)) for found in shortest_passages(text.as_py() or "")]
-            if rows:
-                k, passage, begin, end = zip(*rows)
-                own = batch.select([0, 1]).take(pa.array(k))
-                yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(passage, pa.binary()), pa.array(begin, pa.int32()), pa.array(end, pa.int32())],
-                    ["doc", "text_hash", "hash", "begin", "end"])
+            for part in slices(batch):
+                rows = [(k, *found) for k, text in enumerate(part.column(2)) for found in windows(text.as_py() or "")]
+                if rows:
+                    k, fingerprints, held = zip(*rows)
+                    parts = [pa.array(column, kind.type) for column, kind in zip(zip(*(w for ws in held for w in ws)), window)]
+                    ends = pa.array([0, *accumulate(map(len, held))], pa.int32())
+                    own = part.select([0, 1]).take(pa.array(k))
+                    yield pa.RecordBatch.from_arrays(
+                        [*own.columns, pa.array(fingerprints, pa.int64()), pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(parts, fields=list(window)))],
+                        ["doc", "text_hash", "fingerprint", "windows"])
 
     key = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc {key}, text_hash long, hash binary, begin int, end int")
+    return docs.mapInArrow(run, f"doc {key}, text_hash long, fingerprint long, windows array<struct<hash: binary, begin: int, end: int>>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc, text_hash, matches)``: ranges of lines ``(begin, end)`` that stand earlier in the corpus."""
-    rows = cut_lineage(passage_rows(docs), "passages")
-    often = cut_lineage(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-passages")
-    rows = cut_lineage(rows.join(often, "hash", "left_semi"), "repeated-rows")
+    rows = cut_lineage(fingerprint_rows(docs), "fingerprints")
+    often = rows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    found = cut_lineage(rows.join(often, "fingerprint", "left_semi").select("doc", "text_hash", F.inline("windows")), "repeated-fingerprints")
     # Null ids sort first, as elsewhere in Spark.
-    first = rows.groupBy("hash").agg(F.min(F.struct("doc", "text_hash", "begin")).alias("first"))
-    later = rows.join(cut_lineage(first, "first-positions"), "hash").where(
-        ~F.struct("doc", "text_hash", "begin").eqNullSafe(F.col("first")))
-    return later.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("matches"))
+    place = F.struct("doc", "text_hash", "begin", "end")
+    first = found.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    same_text = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("text_hash") == F.col("first.text_hash"))
+    later = found.join(cut_lineage(first, "first-copies"), "hash").where(~same_text | (F.col("begin") >= F.col("first.end")))
+    return later.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("matches"))
 
 
 def delete_lines(text: str, matches: list[dict]) -> str:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from nestflow.llm.words import release_kept
 from nestflow.operators.graph import connected_components
 from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
@@ -65,6 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_column: str, text_colum
     """``(id_column, text_hash, fingerprint)`` for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             prints = [simhash(text.as_py() or "", shingle_words) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints, pa.int64())],

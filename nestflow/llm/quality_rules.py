@@ -26,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from nestflow.llm.words import release_kept
 from nestflow.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -113,7 +114,11 @@ def quality_verdict(text: pa.Array) -> pa.Array:
 
     ``text`` in the result lacks the failing lines; a text without such lines comes back as it was.
     """
-    return pa.array([judge(t.as_py() or "") for t in text], to_arrow_type(VERDICT))
+    release_kept()
+    kind = to_arrow_type(VERDICT)
+    # Few texts at a time are Python objects; their results wait as Arrow data.
+    parts = [pa.array([judge(t.as_py() or "") for t in text.slice(at, 256)], kind) for at in range(0, len(text), 256)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
 def clean_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:

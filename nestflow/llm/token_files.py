@@ -13,6 +13,7 @@ ever sees the whole corpus.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from nestflow.llm.bpe import slices
 from nestflow.llm.token_counts import load_tokenizer
 from nestflow.llm.words import ChunkCache, WordRules, chunks, keep_in_worker, tokenizer_file
 from nestflow.runtime import new_work_dir
@@ -40,6 +42,8 @@ class ChunkEncoder:
         def encode(chunk: str) -> bytes:
             if parts := rules.parts(chunk):
                 return b"".join([self.ids[p] for p in parts])
+            if word := rules.symbols(chunk):
+                return array("I", [t.id for t in tokenizer.model.tokenize(word)]).tobytes()
             return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<i4").tobytes()
 
         self.ids = ChunkCache(encode)
@@ -67,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = keep_in_worker(job, lambda: ChunkEncoder(load_tokenizer(shared.value, is_text=True)))
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1024)):
             ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))

@@ -39,6 +39,7 @@ class WordRules:
             normalizer = splitter = None  # a special token could look like a word
         self.folds_case = bool(normalizer) and normalizer.normalize_str("AbyZ") == "abyz"
         self.marks = tuple(m for m in ".," if splitter and [p for p, _ in splitter.pre_tokenize_str("ab" + m)] == ["ab", m])
+        self.letters = _Letters(normalizer, splitter) if normalizer and splitter else None
 
     def parts(self, chunk: str) -> tuple[str, ...] | None:
         """Chunks whose ids, one after the other, are those of ``chunk``; ``None`` if it is simple already."""
@@ -48,6 +49,31 @@ class WordRules:
             return (chunk.lower(),)
         return None
 
+    def symbols(self, chunk: str) -> str | None:
+        """The vocabulary's symbols for a word of lower-case letters, which needs no other rule; ``None`` for other chunks."""
+        if self.letters is None or not chunk.isalpha():
+            return None
+        try:
+            return chunk.translate(self.letters)
+        except ValueError:
+            return None
+
+
+class _Letters(dict):
+    """Translates Latin, Greek and Cyrillic letters that the tokenizer keeps as they are to its symbols."""
+
+    def __init__(self, normalizer: Any, splitter: Any):
+        self.normalizer, self.splitter = normalizer, splitter
+
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        around = [p for p, _ in self.splitter.pre_tokenize_str(f"a{letter}a")]
+        # Beyond these scripts, letters can change with the letters beside them.
+        if code >= 0x530 or self.normalizer.normalize_str(letter) != letter or len(around) != 1:
+            raise ValueError(f"{letter!r} needs the tokenizer's own rules")
+        self[code] = around[0][1:-1]
+        return self[code]
+
 
 _kept: dict[str, Any] = {}
 
@@ -63,22 +89,31 @@ def keep_in_worker(key: str, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def release_kept() -> None:
+    """Free what an earlier job left in this Python worker; for jobs that keep nothing themselves."""
+    _kept.clear()
+
+
 class ChunkCache(dict):
     """Remembers what ``compute`` gives for a chunk.
 
-    The cache holds ``limit`` entries at most and starts afresh when it is full;
-    chunks longer than ``longest`` characters are computed each time.  Memory is
-    bounded that way, and results never depend on what is cached.
+    When the cache holds ``limit`` entries it starts afresh, but takes over entries of the
+    previous one that are still asked for.  Chunks longer than ``longest`` characters are
+    computed each time.  So memory is bounded, at about 250 bytes for each of twice ``limit``
+    entries, and results never depend on what is cached.
     """
 
-    def __init__(self, compute, limit: int = 1_000_000, longest: int = 64):
+    def __init__(self, compute, limit: int = 250_000, longest: int = 64):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.limit, self.longest, self.previous = compute, limit, longest, {}
 
     def __missing__(self, chunk: str):
-        value = self.compute(chunk)
+        value = self.previous.get(chunk)
+        if value is None:
+            value = self.compute(chunk)
         if len(chunk) <= self.longest:
             if len(self) >= self.limit:
+                self.previous = dict(self)
                 self.clear()
             self[chunk] = value
         return value

@@ -154,21 +154,29 @@ def test_line_dedup_equals_brute_force_in_changing_surroundings(spark):
     lines = [" ".join(f"l{k}w{j}" for j in range(rng.choice((3, 10, 12, 25, 60)))) for k in range(60)]
     passages = [rng.choices(range(60), k=rng.randint(3, 9)) for _ in range(12)]
     docs = [[k for _ in range(3) for k in (*rng.choices(range(60), k=rng.randint(0, 4)), *rng.choice(passages))] for _ in range(80)]
-    seen, expected = set(), {}
+    first, expected = {}, {}
     for doc, text in enumerate(docs):
         gone = set()
         for begin in range(len(text)):
-            runs = [(tuple(text[begin:end]), end) for end in range(begin + 1, len(text) + 1)]
-            for run, end in runs:
-                if run in seen and sum(len(lines[k].split()) for k in run) >= line_dedup.RUN_WORDS:
-                    gone.update(range(begin, end))
-            seen.update(run for run, _ in runs)
+            for end in range(begin + 1, len(text) + 1):
+                run = tuple(text[begin:end])
+                if sum(len(lines[k].split()) for k in run) >= line_dedup.RUN_WORDS:
+                    other, _, last = first.setdefault(run, (doc, begin, end))
+                    if other < doc or last <= begin:
+                        gone.update(range(begin, end))
         if len(gone) < len(text):
             expected[doc] = "\n".join(lines[k] for at, k in enumerate(text) if at not in gone)
     table = spark.createDataFrame([(doc, "\n".join(lines[k] for k in text)) for doc, text in enumerate(docs)], "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(table).collect()} == expected
 
 
+def test_line_dedup_keeps_one_whole_copy_of_a_refrain(spark):
+    line = "ten words make up this line of a made-up song"
+    rows = [(n, "\n".join([f"{line} {n}"] * n)) for n in (4, 8, 9, 10, 14)]
+    left = line_dedup.dedup_lines(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], len(r["text"].split("\n"))) for r in left) == sorted([(4, 4), (8, 8), (9, 9), (10, 5), (14, 5)] * 2)
+
+
 def test_benchmark_items_are_found_despite_replaced_words(spark, odd_docs, empty_docs):
     rng = random.Random(2)
     items = [[f"w{rng.randrange(500)}" for _ in range(n)] for n in (15, 20, 40)]
