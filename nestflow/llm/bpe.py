@@ -148,7 +148,7 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         ids = self.ids
-        return b"".join([ids[c] for c in chunks(text)])
+        return b"".join([ids[c] for c in chunks(self.rules.folded(text))])
 
 
 class TextDecoder:

@@ -37,7 +37,7 @@ class ChunkEncoder:
     """Encodes whole texts with a tokenizer whose tokens never span white space."""
 
     def __init__(self, tokenizer: Tokenizer):
-        rules = WordRules(tokenizer)
+        self.rules = rules = WordRules(tokenizer)
 
         def encode(chunk: str) -> bytes:
             if parts := rules.parts(chunk):
@@ -50,7 +50,7 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         ids = self.ids
-        return b"".join([ids[c] for c in chunks(text)])
+        return b"".join([ids[c] for c in chunks(self.rules.folded(text))])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_OF_DOCUMENT,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from string import punctuation
 from typing import Any
 
 from tokenizers import Tokenizer
@@ -29,26 +30,42 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 class WordRules:
     """Takes chunks apart where a tokenizer surely does, so that fewer different ones need encoding.
 
-    Case and a closing full stop or comma make many chunks of one word.  Whether the tokenizer
-    folds case and parts letters from these marks is read from its own rules.
+    Case and closing punctuation make many chunks of one word.  Whether the tokenizer folds case
+    and parts letters from punctuation is read from its own rules.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        if any(re.search(r"[^\W\d_]$", t.content) for t in tokenizer.get_added_tokens_decoder().values()):
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        if any(re.search(r"[^\W\d_]$", s) or not re.search(r"[^\W\d_]", s) for s in self.special):
             normalizer = splitter = None  # a special token could look like a word
         self.folds_case = bool(normalizer) and normalizer.normalize_str("AbyZ") == "abyz"
-        self.marks = tuple(m for m in ".," if splitter and [p for p, _ in splitter.pre_tokenize_str("ab" + m)] == ["ab", m])
+        self.splitter, self.closings = splitter, {}
         self.letters = _Letters(normalizer, splitter) if normalizer and splitter else None
 
     def parts(self, chunk: str) -> tuple[str, ...] | None:
         """Chunks whose ids, one after the other, are those of ``chunk``; ``None`` if it is simple already."""
-        if chunk.endswith(self.marks) and chunk[:-1].isalpha():
-            return chunk[:-1], chunk[-1]
+        word = chunk.rstrip(punctuation)
+        closing = chunk[len(word):]
+        if closing and len(closing) <= 3 and word.isalpha() and self._parts_from_words(closing):
+            return word, closing
         if self.folds_case and chunk.isascii() and chunk.isalpha() and not chunk.islower():
             return (chunk.lower(),)
         return None
 
+    def _parts_from_words(self, closing: str) -> bool:
+        """Whether the tokenizer takes ``closing``, up to three punctuation marks, as a piece of its own after a word."""
+        if closing not in self.closings:
+            self.closings[closing] = bool(self.splitter) and [p for p, _ in self.splitter.pre_tokenize_str("ab" + closing)] == ["ab", closing]
+        return self.closings[closing]
+
+    def folded(self, text: str) -> str:
+        """``text`` in lower case if the tokenizer surely gives it the same ids."""
+        if not self.folds_case or "Σ" in text or "İ" in text:
+            return text
+        lower = text.lower()
+        return text if any(s in lower for s in self.special) else lower
+
     def symbols(self, chunk: str) -> str | None:
         """The vocabulary's symbols for a word of lower-case letters, which needs no other rule; ``None`` for other chunks."""
         if self.letters is None or not chunk.isalpha():
@@ -103,7 +120,7 @@ class ChunkCache(dict):
     entries, and results never depend on what is cached.
     """
 
-    def __init__(self, compute, limit: int = 250_000, longest: int = 64):
+    def __init__(self, compute, limit: int = 750_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest, self.previous = compute, limit, longest, {}
 
