@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from string import punctuation
 from typing import Any
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
@@ -64,7 +65,9 @@ class WordRules:
         if not self.folds_case or "Σ" in text or "İ" in text:
             return text
         lower = text.lower()
-        return text if any(s in lower for s in self.special) else lower
+        # A letter and its mark can have a common character in lower case only.
+        plain = is_normalized("NFC", text) and is_normalized("NFC", lower)
+        return lower if plain and not any(s in lower for s in self.special) else text
 
     def symbols(self, chunk: str) -> str | None:
         """The vocabulary's symbols for a word of lower-case letters, which needs no other rule; ``None`` for other chunks."""
