@@ -70,11 +70,14 @@ def latest_place_rows(feed: DataFrame, columns: Sequence[str] | None = None) ->
     return latest_by_key(feed, ["placeId"], ["pulled_at", "ingested_at"])
 
 
-def pull_rows(feed: DataFrame) -> DataFrame:
+def pull_rows(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A place's row for each pull (brand and UTC date of ``pulled_at``).
 
     Among the place's rows of one pull, the one with the latest ``ingested_at``
-    (then the latest ``pulled_at``) wins.  Adds ``pull_date``.
+    (then the latest ``pulled_at``) wins.  Adds ``pull_date``.  ``columns`` limits the
+    record to those a job needs, as in ``latest_place_rows``.
     """
+    if columns is not None:
+        feed = feed.select(*dict.fromkeys(["placeId", "brand", *columns, "pulled_at", "ingested_at"]))
     with_day = feed.withColumn("pull_date", utc_date("pulled_at"))
     return latest_by_key(with_day, ["placeId", "brand", "pull_date"], ["ingested_at", "pulled_at"])

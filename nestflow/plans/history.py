@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestflow.functions.dates import iso_date, iso_weekday, utc_date, week_start
+from nestflow.functions.dates import iso_date, iso_weekday, utc_date, utc_midnight, week_start
 from nestflow.functions.postal import province_of, trim_ws
 from nestflow.operators.latest import latest_place_rows, pull_rows
 from nestflow.sources.schemas import RECORD_FIELDS
@@ -32,7 +32,11 @@ def latest_place_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows equal in every column but ``ingested_at`` collapse to one, keeping the earliest landing."""
-    feed = place_feed(spark, tables_dir)
+    return without_repeats(place_feed(spark, tables_dir))
+
+
+def without_repeats(feed: DataFrame) -> DataFrame:
+    """``feed`` with one row, the earliest landed, for rows that differ in ``ingested_at`` alone."""
     keys = [c for c in feed.columns if c != "ingested_at"]
     return feed.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at")).select(*feed.columns)
 
@@ -122,34 +126,27 @@ def field_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("p.nulls") / F.col("rows")).cast("double").alias("null_share")))
 
 
-def _brand_days(feed: DataFrame) -> DataFrame:
-    """``(brand, d, day_no)``: each brand's pull dates numbered from 1 in date order."""
-    days = feed.select("brand", utc_date("pulled_at").alias("d")).distinct()
-    return days.withColumn("day_no", F.row_number().over(Window.partitionBy("brand").orderBy("d")))
+def _pull_calendar(feed: DataFrame) -> Column:
+    """Every brand's sorted pull dates, as one map; it holds an entry per brand and day, however many rows there are."""
+    days = feed.groupBy(F.coalesce("brand", F.lit("")).alias("brand")).agg(
+        F.array_sort(F.collect_set(utc_date("pulled_at"))).alias("days"))
+    return days.agg(F.map_from_entries(F.collect_list(F.struct("brand", "days")))).scalar()
 
 
 def place_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last sighting of each place, pulls present and brand pulls missed in between.
 
-    Missed pulls come from the brand's numbered pull dates: the number of
-    brand pulls between the first and last sighting, minus those present.
-    The numbered dates are one row per brand and day (small); Spark's
-    adaptive execution broadcasts them once their real size is known.
+    A place that several brands list is described in the brand that listed it last.
     """
-    feed = place_feed(spark, tables_dir).where(F.col("placeId").isNotNull())
-    per_day = (feed.groupBy("placeId", "brand", utc_date("pulled_at").alias("d"))
-               .agg(F.min("pulled_at").alias("lo"), F.max("pulled_at").alias("hi")))
-    per_place = (per_day.groupBy("placeId", "brand")
-                 .agg(F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"),
-                      F.min("d").alias("d_first"), F.max("d").alias("d_last"),
-                      F.count(F.lit(1)).alias("pulls_present")))
-    days = _brand_days(feed)
-    a = days.select("brand", F.col("d").alias("d_first"), F.col("day_no").alias("no_first"))
-    b = days.select("brand", F.col("d").alias("d_last"), F.col("day_no").alias("no_last"))
-    joined = per_place.join(a, ["brand", "d_first"]).join(b, ["brand", "d_last"])
-    return joined.select(
-        "placeId", "brand", "first_seen", "last_seen", F.col("pulls_present").cast("int"),
-        (F.col("no_last") - F.col("no_first") + 1 - F.col("pulls_present")).cast("int").alias("pulls_missed"))
+    feed = place_feed(spark, tables_dir)
+    per_brand = (feed.where(F.col("placeId").isNotNull()).groupBy("placeId", "brand")
+                 .agg(F.min("pulled_at").alias("first_seen"), F.max("pulled_at").alias("last_seen"),
+                      F.size(F.collect_set(utc_date("pulled_at"))).alias("pulls_present")))
+    life = F.struct("brand", "first_seen", "last_seen", "pulls_present")
+    per_place = per_brand.groupBy("placeId").agg(F.max_by(life, F.struct("last_seen", "brand")).alias("life")).select("placeId", "life.*")
+    days = F.element_at(_pull_calendar(feed), F.coalesce("brand", F.lit("")))
+    pulls = F.array_position(days, utc_date("last_seen")) - F.array_position(days, utc_date("first_seen")) + 1
+    return per_place.withColumn("pulls_missed", (pulls - F.col("pulls_present")).cast("int"))
 
 
 def churn_by_province_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +173,7 @@ def _ordered(cols=("pulled_at",)):
 
 def status_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of cleaned status or active flag between a place's consecutive pulls."""
-    rows = pull_rows(place_feed(spark, tables_dir)).select(
+    rows = pull_rows(place_feed(spark, tables_dir), ["sourceStatus", "isActive"]).select(
         "placeId", "brand", "pulled_at", F.upper(trim_ws("sourceStatus")).alias("status"), "isActive")
     w = _ordered()
     prev = rows.select("*", F.lag("status").over(w).alias("from_status"),
@@ -190,15 +187,19 @@ def status_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opening_hours_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per place and weekday, each pull whose hours for its own date differ from the previous such pull."""
-    rows = pull_rows(place_feed(spark, tables_dir))
+    """Per place and weekday, each pull whose hours for its own date differ from the previous such pull.
+
+    Where several brands list a place on one day, the last pull of that day counts.
+    """
+    rows = pull_rows(place_feed(spark, tables_dir), ["placeSearchOpeningHours"])
     today = F.try_element_at(
         F.filter("placeSearchOpeningHours", lambda e: iso_date(e.getField("date")) == F.col("pull_date")), F.lit(1))
-    days = (rows.select("placeId", "pull_date", "pulled_at", today.alias("e"))
+    days = (rows.select("placeId", "brand", "pull_date", "pulled_at", today.alias("e"))
             .where(F.col("e").isNotNull())
-            .select("placeId", "pull_date", "pulled_at", iso_weekday("pull_date").alias("weekday"),
+            .select("placeId", "brand", "pull_date", "pulled_at", iso_weekday("pull_date").alias("weekday"),
                     F.col("e.opens").alias("opens"), F.col("e.closes").alias("closes")))
-    w = Window.partitionBy("placeId", "weekday").orderBy("pull_date", "pulled_at")
+    w = Window.partitionBy("placeId", "weekday").orderBy("pull_date", "pulled_at", "brand")
+    days = days.withColumn("next_date", F.lead("pull_date").over(w)).where("next_date IS NULL OR next_date > pull_date")
     prev = days.select("*", F.lag("opens").over(w).alias("old_opens"), F.lag("closes").over(w).alias("old_closes"),
                        F.row_number().over(w).alias("_n"))
     changed = (F.col("_n") > 1) & ~(F.col("opens").eqNullSafe(F.col("old_opens"))
@@ -213,18 +214,21 @@ def place_snapshot_diff(spark: SparkSession, tables_dir: str, d1: dt.date | None
     """Places added, removed or changed between two pull days of each brand, naming changed fields.
 
     The default days, the two latest pull dates, are scalar subqueries, so
-    the job stays one lazy plan.
+    the job stays one lazy plan.  The scan skips what was pulled before the first day.
     """
     feed = place_feed(spark, tables_dir)
-    rows = pull_rows(feed)
-    if d2 is None:
-        day2 = feed.select(F.max(utc_date("pulled_at"))).scalar()
-    else:
-        day2 = F.lit(d2)
-    if d1 is None:
-        day1 = feed.where(utc_date("pulled_at") < day2).select(F.max(utc_date("pulled_at"))).scalar()
-    else:
-        day1 = F.lit(d1)
+
+    def start(day: dt.date | None, pulls: DataFrame) -> Column:
+        """Midnight of ``day``, by default of the last day of ``pulls``."""
+        if day is not None:
+            return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+        return pulls.select(utc_midnight(F.max(utc_date("pulled_at")))).scalar()
+
+    start2 = start(d2, feed)
+    start1 = start(d1, feed.where(F.col("pulled_at") < start2))
+    day1, day2 = utc_date(start1), utc_date(start2)
+    both = (F.col("pulled_at") >= start1) & utc_date("pulled_at").isin(day1, day2)
+    rows = pull_rows(feed.where(both), TRACKED)
     tracked = [F.col(c) for c in TRACKED]
     a = rows.where(F.col("pull_date") == day1).select("brand", "placeId", F.struct(*tracked).alias("a"))
     b = rows.where(F.col("pull_date") == day2).select("brand", "placeId", F.struct(*tracked).alias("b"))
@@ -243,7 +247,7 @@ def place_snapshot_diff(spark: SparkSession, tables_dir: str, d1: dt.date | None
 
 def place_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slowly changing history: one version per run of consecutive pulls with equal tracked fields."""
-    rows = pull_rows(place_feed(spark, tables_dir)).select(
+    rows = pull_rows(place_feed(spark, tables_dir), TRACKED).select(
         "placeId", "pulled_at", "pull_date", F.struct(*[F.col(c) for c in TRACKED]).alias("t"))
     w = Window.partitionBy("placeId").orderBy("pulled_at", "pull_date")
     flagged = rows.select("*", F.when(F.lag("t").over(w).eqNullSafe(F.col("t")), 0).otherwise(1).alias("new"))

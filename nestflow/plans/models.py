@@ -114,49 +114,52 @@ def delivery_service_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("placeId", "label", "probability")
 
 
+def with_outcome(rows: DataFrame, horizon_days: int) -> DataFrame:
+    """Add what became of a place after each of its pulls ``(placeId, brand, pull_date, status)``.
+
+    * ``to_end``: days from the pull to its brand's last one.
+    * ``leaves``: within ``horizon_days`` the place reported a status other than OPEN, or was
+      seen for the last time although its brand's pulls went on.  A gap is no departure.
+    """
+    last = rows.groupBy("brand").agg(F.max("pull_date").alias("brand_last"))
+    history = Window.partitionBy("placeId", "brand").orderBy("pull_date")
+    ahead = history.rowsBetween(1, Window.unboundedFollowing)
+    closed_on = F.min(F.when(F.col("status") != "OPEN", F.col("pull_date"))).over(ahead)
+    last_seen = F.max("pull_date").over(Window.partitionBy("placeId", "brand"))
+    closes = F.coalesce(F.datediff(closed_on, "pull_date") <= horizon_days, F.lit(False))
+    seen = rows.withColumns({"closes": closes, "last_seen": last_seen}).join(last, rows["brand"].eqNullSafe(last["brand"])).drop(last["brand"])
+    gone = (F.col("last_seen") < F.col("brand_last")) & (F.datediff("last_seen", "pull_date") < horizon_days)
+    return (seen.withColumns({"to_end": F.datediff("brand_last", "pull_date"), "leaves": F.col("closes") | gone})
+            .drop("closes", "last_seen", "brand_last"))
+
+
 def place_status_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
-    """Risk that each place closes or leaves its brand's feed within ``horizon_days``.
+    """Risk that each open place closes or leaves its brand's feed within ``horizon_days``.
 
-    Training examples are (place, pull day) pairs old enough for the outcome
-    to be known: the label is whether, within the next ``horizon_days`` of the
-    brand's pulls, the place stopped appearing or reported a status other
-    than OPEN.  Features describe the place up to that day.  The model then
-    scores every place as of its brand's latest pull.
+    Places are scored as of their brand's latest pull, if they are in it and open.  The model
+    learns from earlier pulls of open places, described by their history up to that day.  They
+    lie two horizons back or more, so that a departure has lasted for a horizon at least.
     """
-    feed = place_feed(spark, tables_dir)
-    rows = pull_rows(feed).select(
-        "placeId", "brand", "pull_date", F.upper(F.trim("sourceStatus")).alias("status"),
+    rows = pull_rows(place_feed(spark, tables_dir), ["sourceStatus", "isActive", "temporaryClosures", "placeType"]).select(
+        "placeId", "brand", "pull_date", F.coalesce(F.upper(F.trim("sourceStatus")), F.lit("OPEN")).alias("status"),
         F.coalesce(F.col("isActive").cast("double"), F.lit(-1.0)).alias("active"),
         F.coalesce(F.size("temporaryClosures"), F.lit(-1)).cast("double").alias("n_closures"),
         F.coalesce(F.col("placeType.id").cast("string"), F.lit("none")).alias("place_type"))
-    brand_last = rows.groupBy("brand").agg(F.max("pull_date").alias("brand_last"))
-    w = Window.partitionBy("placeId").orderBy("pull_date")
-    ahead = Window.partitionBy("placeId").orderBy("pull_date").rowsBetween(1, Window.unboundedFollowing)
-    feats = rows.select(
+    w = Window.partitionBy("placeId", "brand").orderBy("pull_date")
+    feats = with_outcome(rows, horizon_days).select(
         "*", F.row_number().over(w).cast("double").alias("age_pulls"),
         F.datediff("pull_date", F.first("pull_date").over(w)).cast("double").alias("age_days"),
         F.coalesce(F.datediff("pull_date", F.lag("pull_date").over(w)), F.lit(0)).cast("double").alias("gap"),
-        F.sum(F.when(F.col("status") != "OPEN", 1).otherwise(0)).over(w).cast("double").alias("not_open_so_far"),
-        F.min(F.when(F.col("status") != "OPEN", F.col("pull_date"))).over(ahead).alias("next_not_open"),
-        F.lead("pull_date").over(w).alias("next_seen"))
-    feats = feats.join(brand_last, "brand").withColumn("to_end", F.datediff("brand_last", "pull_date"))
-    # Outcome within the horizon: a status other than OPEN, or the place missing
-    # from its brand's next daily pull (not seen again, or seen only after a gap).
-    closing = F.coalesce(F.datediff("next_not_open", "pull_date") <= horizon_days, F.lit(False))
-    missing_next = F.coalesce(F.datediff("next_seen", "pull_date") > 1, F.lit(True))
-    labelled = (feats.where(F.col("to_end") > horizon_days)
-                .withColumn("y", (closing | missing_next).cast("double")))
+        F.sum(F.when(F.col("status") != "OPEN", 1).otherwise(0)).over(w).cast("double").alias("not_open_so_far"))
+    feats = feats.where("status = 'OPEN'").withColumn("y", F.col("leaves").cast("double"))
+
+    labels = ["brand", "place_type"]
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in labels]
+    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in labels], outputCols=[f"{c}_v" for c in labels], handleInvalid="keep")
     numeric = ["age_pulls", "age_days", "gap", "not_open_so_far", "active", "n_closures"]
-    feats = feats.fillna(-1.0, subset=numeric)
-    labelled = labelled.fillna(-1.0, subset=numeric)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in ("brand", "status", "place_type")]
-    encoder = OneHotEncoder(inputCols=["brand_i", "status_i", "place_type_i"],
-                            outputCols=["brand_v", "status_v", "place_type_v"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["brand_v", "status_v", "place_type_v", *numeric], outputCol="features",
-                                handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*(f"{c}_v" for c in labels), *numeric], outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol="y", featuresCol="features", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(labelled.fillna({"status": "none"}))
-    current = feats.where(F.col("next_seen").isNull()).fillna({"status": "none"})
-    scored = score(model, current)
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(feats.where(F.col("to_end") >= 2 * horizon_days))
+    scored = score(model, feats.where("to_end = 0"))
     return scored.select("placeId", "brand", F.col("pull_date").alias("as_of"), "probability",
                          (F.col("probability") >= 0.5).alias("at_risk"))

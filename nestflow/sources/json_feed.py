@@ -103,9 +103,18 @@ def is_json(text: Column) -> Column:
     return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1, F.lit(False))
 
 
+# The opening quote of a JSON string that starts with a brace.
+_QUOTED_BRACE = r'(?<!\\)"(?=\{|\\u007[bB])'
+
+
 def element_texts(text: Column) -> Column:
     """The elements of a JSON array as texts, NULL for those that are not objects."""
-    return F.transform(F.from_json(text, "array<string>", STRICT_JSON), lambda e: F.when(e.startswith("{"), e))
+    elements = F.from_json(text, "array<string>", STRICT_JSON)
+    # Spark drops the quotes of string elements, so one can look like an object.  Where that
+    # can happen, the kinds are read from a copy with a space before such a brace.
+    marked = F.from_json(F.regexp_replace(text, _QUOTED_BRACE, '" '), "array<string>", STRICT_JSON)
+    return (F.when(text.rlike(_QUOTED_BRACE), F.zip_with(elements, marked, lambda e, m: F.when(m.startswith("{"), e)))
+            .otherwise(F.transform(elements, lambda e: F.when(e.startswith("{"), e))))
 
 
 def line_kind(body) -> Column:
@@ -130,12 +139,13 @@ def brand_of_file(source_file) -> Column:
     return F.substring_index(c, "_", 1)
 
 
-def records_of_lines(lines: DataFrame, schema: T.StructType | None = None, body: str = "body") -> DataFrame:
+def records_of_lines(lines: DataFrame, schema: T.StructType | None = None, body: str = "body",
+                     position: str = "_position") -> DataFrame:
     """Explode each line into its records under ``schema`` as a ``record`` struct column.
 
     Blank lines and ``[]`` give nothing, objects one record, arrays one per element.
     Anything else, also as an element, gives an all-NULL record.  Other columns of
-    ``lines`` are kept.
+    ``lines`` are kept, and ``position`` numbers the records of a line from 0.
     """
     schema = schema if schema is not None else schema_for_brand()
     staged = lines.select("*", trim_json_ws(body).alias("_t")).select("*", is_json(F.col("_t")).alias("_valid"))
@@ -144,7 +154,7 @@ def records_of_lines(lines: DataFrame, schema: T.StructType | None = None, body:
              .when(F.col("_valid") & t.startswith("{"), F.array(t))
              .when(F.col("_valid") & t.startswith("["), element_texts(t))
              .otherwise(F.array(F.lit(None).cast("string"))))
-    records = staged.select(*[F.col(c) for c in lines.columns], F.explode(texts).alias("_text"))
+    records = staged.select(*[F.col(c) for c in lines.columns], F.posexplode(texts).alias(position, "_text"))
     return records.withColumn("record", F.from_json("_text", schema, STRICT_JSON)).drop("_text")
 
 

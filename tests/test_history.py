@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -47,6 +48,21 @@ def test_snapshot_diff_shape(spark, sf001):
     assert all((r.change == "changed") == (len(r.changed_fields) > 0) for r in rows)
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_jobs_read_only_what_they_need(spark, sf001):
+    assert "placeSearchOpeningHours" not in plan_of(history.status_change_events(spark, sf001)).split("Physical Plan")[1]
+    days = dt.date(2026, 9, 1), dt.date(2026, 9, 2)
+    assert "GreaterThanOrEqual(pulled_at," in plan_of(history.place_snapshot_diff(spark, sf001, *days))
+
+
+def test_one_row_per_place(spark, odd):
+    for job, key in ((history.place_lifetime, ["placeId"]), (history.opening_hours_changes, ["placeId", "weekday", "changed_on"])):
+        assert job(spark, odd).groupBy(*key).count().where("count > 1").count() == 0
+
+
 def test_opening_hours_changes_and_churn_run(spark, sf001):
     oc = history.opening_hours_changes(spark, sf001)
     assert oc.where("weekday < 1 or weekday > 7").count() == 0
