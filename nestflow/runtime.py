@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +71,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{name}"
 
 
+#: Spark deletes a query's shuffle files when it ends, and not only when the driver collects garbage.
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write_copy(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    previous = spark.conf.get(_DELETE_SHUFFLES, "false")
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, previous)
+    return spark.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet into a new folder under the shared checkpoint folder and
     return it read back.
@@ -76,9 +93,18 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     The result is computed once, survives executor loss (unlike local
     checkpoints) and gives iterative jobs a short plan to build on.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _write_copy(df, new_work_dir(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_copy(df: DataFrame, purpose: str = "stage") -> Iterator[DataFrame]:
+    """As ``cut_lineage``, for a result that only the ``with`` block needs: its folder is deleted at the end."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    try:
+        yield _write_copy(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def path_exists(spark: SparkSession, uri: str) -> bool:
