@@ -64,9 +64,10 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     ``text_hash`` tells apart texts under one id.
     """
     items = cut_lineage(items.select("item_id", word_hashes(F.col("text")).alias("item_words"))
-                        .groupBy("item_words").agg(F.min("item_id").alias("item_id")), "benchmark")
+                        .groupBy("item_words").agg(F.min("item_id").alias("item_id"))
+                        .withColumn("item", F.monotonically_increasing_id()), "benchmark")
     fewest = F.array_max(F.filter(F.array(*map(F.lit, MASKS)), lambda n: n <= F.size("item_words")))
-    sized = items.withColumn("fewest", fewest)
+    sized = items.drop("item_id").withColumn("fewest", fewest)
     lengths = [r["fewest"] for r in sized.where("fewest > 0").select("fewest").distinct().collect()] or [max(MASKS)]
     wanted = reduce(DataFrame.unionByName, (spaced_seeds(sized.where(F.col("fewest") == n), "item_words", MASKS[n]) for n in lengths))
     wanted = cut_lineage(wanted.withColumnRenamed("at", "item_at"), "seeds")
@@ -80,11 +81,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
         for block in range(blocks)))
     # Items that match as a whole are equally good everywhere, so their last place is enough.
     position = F.col("at") - F.col("item_at")
-    hits = hits.groupBy("doc", "text_hash", "item_id", F.when(F.col("fewest") >= 5, position).alias("place")).agg(F.max(position).alias("position"))
+    hits = hits.groupBy("doc", "text_hash", "item", F.when(F.col("fewest") >= 5, position).alias("place")).agg(F.max(position).alias("position"))
     hits = cut_lineage(hits.drop("place"), "hits")
 
     same_doc = texts["doc"].eqNullSafe(hits["doc"]) & (texts["text_hash"] == hits["text_hash"])
-    placed = hits.join(texts, same_doc).select(hits["doc"], hits["text_hash"], "item_id", "position", "text").join(items, "item_id")
+    placed = hits.join(texts, same_doc).select(hits["doc"], hits["text_hash"], "item", "position", "text").join(items, "item")
     own = F.slice(word_hashes(F.col("text")), F.greatest("position", F.lit(0)) + 1, F.size("item_words"))
     item = F.slice("item_words", F.greatest(-F.col("position"), F.lit(0)) + 1, F.size("item_words"))
     agree = F.size(F.filter(F.zip_with(own, item, lambda a, b: a == b), lambda same: same))
@@ -94,8 +95,12 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
             .select(F.col("doc").alias(id_column), "text_hash", "item_id", "best.position", "best.overlap"))
 
 
-def without_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+def without_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 5) -> DataFrame:
+    """The documents that hold no benchmark item of ``min_words`` words or more, with all their columns.
+
+    Shorter items, such as "Yes", stand in many documents that have nothing to do with the benchmark.
+    """
+    items = items.where(F.size(word_hashes(F.col("text"))) >= min_words)
     found = find_items(docs, items, id_column, text_column).select(F.col(id_column).alias("found_id"), "text_hash").distinct()
     found = cut_lineage(found, "leaks")
     same = docs[id_column].eqNullSafe(found["found_id"]) & (F.xxhash64(docs[text_column]) == found["text_hash"])

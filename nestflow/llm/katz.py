@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from nestflow.llm.bpe import slices
-from nestflow.runtime import cut_lineage
+from nestflow.runtime import cut_lineage, temporary_copy
 from nestflow.sources.tables import read_table
 
 #: Words and pairs whose entries are broadcast, 24 and 12 bytes each.
@@ -157,34 +157,34 @@ def with_value(rows: DataFrame, key: str, name: str, frequent: np.ndarray, rare:
 
 def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS) -> Model:
     """The model of ``texts``, one column of text."""
-    counts = cut_lineage(count_words(texts), "word-counts")
-    tokens, types, kept = count_discounts(counts)
-    n = F.col("n")
-    freed = 1 - (counts.agg(F.sum(discounted(n, kept))).first()[0] or 0) / max(tokens, 1)
-    unseen = max(freed, 1 / (tokens + 1))
-    unigrams = Unigrams(tokens, types, kept, (1 - unseen) / (1 - freed) if tokens else 1.0, unseen)
-
-    single = unigrams.log_probability(n).alias("single")
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", single).toArrow().sort_by("word")
-    words = top["word"].to_numpy()
-    rare = counts.select(F.col("word").bitwiseOR(F.lit(_RARE)).alias("word"), single)
-
-    pairs = cut_lineage(count_pairs(texts, words), "pair-counts")
-    _, _, kept_pairs = count_discounts(pairs)
-    seen = with_value(pairs.withColumn("kept", discounted(n, kept_pairs)), "word", "single", top["single"].to_numpy(), rare)
-    # Every token is followed by one other, so the pairs of a history add up to its own count.
-    sums = seen.groupBy("before").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "single")).alias("taken"))
-    # Where the discounts free nothing, one more unseen occurrence frees a little.
-    share = F.least(F.col("kept") / n, n / (n + 1))
-    backoff = F.log10((1 - share) / (1 - F.col("taken")))
-    histories = cut_lineage(sums.select(
-        F.col("before").alias("word"), "n", (backoff + unigrams.log_probability(n)).alias("alone"), backoff.alias("backoff"),
-        (F.log10(share / F.col("kept")) - backoff).alias("weight"), unigrams.log_base(n).alias("base")), "histories")
-    own = histories.where("word >= 0").toArrow().sort_by("word")  # one row per frequent word
-
-    gain = F.log10("kept") + F.col("weight") - F.col("single")
-    gains = cut_lineage(with_value(seen, "before", "weight", own["weight"].to_numpy(), histories.where("word < 0"))
-                        .select("before", "word", "n", gain.cast("float").alias("gain")), "pairs")
+    with temporary_copy(count_words(texts), "word-counts") as counts:
+        tokens, types, kept = count_discounts(counts)
+        n = F.col("n")
+        freed = 1 - (counts.agg(F.sum(discounted(n, kept))).first()[0] or 0) / max(tokens, 1)
+        unseen = max(freed, 1 / (tokens + 1))
+        unigrams = Unigrams(tokens, types, kept, (1 - unseen) / (1 - freed) if tokens else 1.0, unseen)
+
+        single = unigrams.log_probability(n).alias("single")
+        top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", single).toArrow().sort_by("word")
+        words = top["word"].to_numpy()
+        rare = counts.select(F.col("word").bitwiseOR(F.lit(_RARE)).alias("word"), single)
+
+        with temporary_copy(count_pairs(texts, words), "pair-counts") as pairs:
+            _, _, kept_pairs = count_discounts(pairs)
+            seen = with_value(pairs.withColumn("kept", discounted(n, kept_pairs)), "word", "single", top["single"].to_numpy(), rare)
+            # Every token is followed by one other, so the pairs of a history add up to its own count.
+            sums = seen.groupBy("before").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "single")).alias("taken"))
+            # Where the discounts free nothing, one more unseen occurrence frees a little.
+            share = F.least(F.col("kept") / n, n / (n + 1))
+            backoff = F.log10((1 - share) / (1 - F.col("taken")))
+            histories = cut_lineage(sums.select(
+                F.col("before").alias("word"), "n", (backoff + unigrams.log_probability(n)).alias("alone"), backoff.alias("backoff"),
+                (F.log10(share / F.col("kept")) - backoff).alias("weight"), unigrams.log_base(n).alias("base")), "histories")
+            own = histories.where("word >= 0").toArrow().sort_by("word")  # one row per frequent word
+
+            gain = F.log10("kept") + F.col("weight") - F.col("single")
+            gains = cut_lineage(with_value(seen, "before", "weight", own["weight"].to_numpy(), histories.where("word < 0"))
+                                .select("before", "word", "n", gain.cast("float").alias("gain")), "pairs")
     hot = (gains.where("before >= 0 AND word >= 0").orderBy(F.desc("n"), "before", "word").limit(frequent_pairs)
            .select((F.shiftleft("before", 32) + F.col("word")).alias("pair"), "gain").toArrow().sort_by("pair"))
     return Model(unigrams, histories, gains.drop("n"), words, own["alone"].to_numpy(), own["base"].to_numpy(),

@@ -12,7 +12,8 @@ and so are the branches of low importance outside ``article`` and ``main``.  Tex
 copied pages share is therefore safe where the page marks it as its article.
 
 A class or id that speaks of advertising, comments or sharing lowers an element's importance,
-also inside an article, but never decides alone: an article has headings such as
+also inside an article.  Of such an element only the presentation counts, as comments and adverts
+differ in their text.  A name never decides alone: an article has headings such as
 ``related-work``.  It says nothing about the elements that hold the article or are it.
 
 Tree statistics are counted per task before they are shuffled, so a host that holds a
@@ -22,6 +23,7 @@ third of all pages meets no single task.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,9 +36,10 @@ from nestflow.llm.url_filter import url_parts
 from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import read_table
 
-#: Branches below this importance go, if they stand on enough of the host's pages.
+#: Branches below this importance go.
 MIN_IMPORTANCE = 0.3
-MIN_PAGES = 5
+#: Pages of full importance that each branch starts with, so that a few equal pages say little.
+PRIOR_PAGES = 2
 #: What a listed name leaves of an element's importance.
 NAMED_IMPORTANCE = 0.5
 
@@ -89,34 +92,46 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = self.at = Element("", "", None)
         self.elements, self.pieces = [self.top], []
+        self.open: Counter[str] = Counter()  # open elements by tag
         self.feed(html)
         self.close()
         self._choose_judged()
 
     def _choose_judged(self) -> None:
         """Mark the elements that importance decides about: all outside articles, and named ones with all they hold."""
-        node = self._article() if any(e.named for e in self.elements) else None
-        while node:
-            node.named, node = False, node.parent
+        if any(e.named for e in self.elements):
+            size = self._text_sizes()
+            node = self._article(size)
+            # Without an article, what holds most of the text frames it.
+            frame = [] if node else [e for e in self.elements if 2 * size[id(e)] > size[id(self.top)]]
+            while node:
+                frame.append(node)
+                node = node.parent
+            for node in frame:
+                node.named = False
         for node in self.elements[1:]:
             node.named &= node.tag not in ("html", "body")
             node.judged = node.parent.judged or node.named or not (node.frame or node.main)
 
-    def _article(self) -> Element | None:
+    def _text_sizes(self) -> dict[int, int]:
+        """Characters of text in each element, except for what tags and roles rule out."""
+        size = {id(e): 0 if e.noise else sum(map(len, e.texts)) for e in self.elements}
+        for e in reversed(self.elements[1:]):
+            size[id(e.parent)] += size[id(e)]
+        return size
+
+    def _article(self, size: dict[int, int]) -> Element | None:
         """The ``article`` with the most text or, without any, the ``main`` with the most."""
         for tag in ("article", "main"):
             if found := [e for e in self.elements if e.tag == tag and not e.noise]:
-                size = {id(e): sum(map(len, e.texts)) for e in self.elements}
-                for e in reversed(self.elements[1:]):
-                    size[id(e.parent)] += size[id(e)]
                 return max(found, key=lambda e: size[id(e)])
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         ends, node = _ENDS.get(tag, ()), self.at
-        while ends and node.parent:
+        while any(self.open[t] for t in ends):
             if node.tag in ends:
-                self.at = node.parent
+                self._leave(node)
             if node.tag in _SCOPES and node.tag not in ends:
                 break
             node = node.parent
@@ -135,15 +150,23 @@ class PageTree(HTMLParser):
             self.pieces.append((node, None))
         if tag not in _VOID:
             self.at = node
+            self.open[tag] += 1
+
+    def _leave(self, node: Element) -> None:
+        """End ``node`` and all open elements in it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         node = self.at
-        while node.parent and node.tag != tag:
+        while node.tag != tag:
             node = node.parent
-        if node.parent:
-            self.at = node.parent
-            if tag not in _INLINE:
-                self.pieces.append((self.at, None))
+        self._leave(node)
+        if tag not in _INLINE:
+            self.pieces.append((self.at, None))
 
     def handle_data(self, data: str) -> None:
         self.pieces.append((self.at, data))
@@ -172,7 +195,10 @@ def main_text(html: str, unimportant: frozenset[int] = frozenset()) -> str:
 
 
 def style_rows(html: str) -> Iterator[tuple[int, bool, int, int]]:
-    """``(path, named, presentation, content)`` of each judged element path: hashes of child tags and of the text below."""
+    """``(path, named, presentation, content)`` of each judged element path: hashes of the kinds of child tags and of the text below.
+
+    ``named`` asks for child elements too: the structure of a single heading or link says nothing.
+    """
     found: dict[int, tuple[bool, list[str], list[str]]] = {}
     for node in reversed(PageTree(html).elements):
         if node.judged and not node.noise:
@@ -182,13 +208,15 @@ def style_rows(html: str) -> Iterator[tuple[int, bool, int, int]]:
             kids.extend(node.kids)
             texts.append(text)
     for path, (named, kids, texts) in found.items():
-        yield path, named, xxh64_intdigest(" ".join(kids)) >> 1, xxh64_intdigest("".join(texts)) >> 1
+        yield path, named and bool(kids), xxh64_intdigest(" ".join(sorted(set(kids)))) >> 1, xxh64_intdigest("".join(texts)) >> 1
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """``(host, page, paths)`` from ``pages`` ``(host, page, html)``: the element paths of low importance on each page.
 
-    Only paths on at least ``MIN_PAGES`` pages of the host count.  Pages without such paths are left out.
+    An element is as important as its text or its structure varies between the host's pages.  Of
+    one with a listed name, only the structure counts: comments and adverts differ in their text.
+    Pages without unimportant paths are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,10 +234,12 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     values = elements.select("host", "path", F.posexplode(F.array("presentation", "content")).alias("kind", "value"))
     values = values.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     spread = F.when(F.sum("n") > 1, 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))).otherwise(1.0)
-    nodes = values.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), spread.alias("entropy"))
-    nodes = nodes.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
-    low = nodes.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") * NAMED_IMPORTANCE < MIN_IMPORTANCE))
-    importance = F.col("importance") * F.when(F.col("named"), NAMED_IMPORTANCE).otherwise(1.0)
+    pages_seen = F.sum("n")
+    smoothed = (spread * pages_seen + PRIOR_PAGES) / (pages_seen + PRIOR_PAGES)
+    nodes = values.groupBy("host", "path", "kind").agg(smoothed.alias("entropy"))
+    nodes = nodes.groupBy("host", "path").agg(F.max("entropy").alias("importance"), F.max(F.when(F.col("kind") == 0, F.col("entropy"))).alias("structure"))
+    low = nodes.where((F.col("importance") < MIN_IMPORTANCE) | (F.col("structure") * NAMED_IMPORTANCE < MIN_IMPORTANCE))
+    importance = F.when(F.col("named"), F.col("structure") * NAMED_IMPORTANCE).otherwise(F.col("importance"))
     found = elements.join(cut_lineage(low, "site-styles"), ["host", "path"]).where(importance < MIN_IMPORTANCE)
     return found.groupBy("host", "page").agg(F.collect_set("path").alias("paths"))
 

@@ -29,6 +29,8 @@ from nestflow.sources.tables import read_table
 
 #: Pieces in the broadcast table, and pieces that each task's sketch tracks to find them.
 FREQUENT, TRACKED = 5_000, 20_000
+#: Merged sketches that the last task reads, about 150 KB each.
+MERGE_GROUPS = 1_000
 
 #: White space as Unicode defines it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -64,8 +66,12 @@ class PieceCounter:
 def frequent_pieces(docs: DataFrame, text_column: str = "text") -> list[str]:
     """About the ``FREQUENT`` most frequent pieces of all texts, among those that begin with a space."""
     pieces = docs.select(F.explode(F.split(text_column, " ")).alias("word")).select(F.concat(F.lit(" "), "word").alias("piece"))
-    top = pieces.where("octet_length(piece) <= 64").agg(F.expr(f"approx_top_k(piece, {FREQUENT}, {TRACKED})").alias("top")).first()
-    return [item["item"] for item in top["top"] or []]
+    # Tasks' sketches are merged in groups first, so that the last step reads a fixed number at most.
+    groups = (pieces.where("octet_length(piece) <= 64").withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
+              .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {TRACKED})").alias("sketch")))
+    # Grouped by a constant, since Spark cannot combine no sketches at all.
+    top = groups.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED}), {FREQUENT})").alias("top")).first()
+    return [item["item"] for item in top["top"]] if top else []
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -111,13 +111,14 @@ def with_features(urls: DataFrame, suffixes: DataFrame, overall: float) -> DataF
 class UrlModel:
     """Gradient-boosted trees over ``FEATURES``, learnt from labelled URLs ``(url, blocked)`` with ``blocked`` 0 or 1.
 
-    At most ``TRAINING_ROWS`` labelled URLs teach the trees; the suffix statistics cover
-    them all.  Null URLs count as empty.  If only one label occurs (or none), every URL
+    Repeats of a URL count once.  At most ``TRAINING_ROWS`` different URLs teach the trees; the
+    suffix statistics cover them all.  Null URLs count as empty.  If only one label occurs (or none), every URL
     gets that label (or is allowed).
     """
 
     def __init__(self, labelled: DataFrame):
         labelled = labelled.select("url", F.col("blocked").cast("double").alias("blocked")).where("blocked IS NOT NULL")
+        labelled = cut_lineage(labelled.distinct(), "different-urls")
         self.suffixes = suffix_statistics(labelled)
         chosen = labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)
         rows = cut_lineage(with_features(chosen, *self.suffixes), "labelled-urls")

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -241,6 +242,40 @@ def test_page_text_drops_menus_of_rare_templates(spark):
     assert texts == {k: f"text {k}" for k in range(120)}
 
 
+def test_page_text_drops_comments_that_differ(spark):
+    """Pages made up for the test, with reader comments and adverts of their own in each article."""
+    def page(k: int, wrap: str) -> str:
+        comments = "".join(f'<div class="comment"><b>Reader {k}{c}</b><p>Opinion {k * 7 + c}</p></div>' for c in range(k % 3 + 1))
+        return (f'<body class="has-sidebar"><{wrap} class="post"><h2 id="related-work">Title {k}</h2><p>{f"Long story {k}. " * 30}</p>'
+                f'<div class="advert"><p>Buy {k} now</p></div><section id="comments">{comments}</section></{wrap}></body>')
+
+    for wrap in ("article", "div"):
+        pages = [(k, f"http://{wrap}{k // 3}.org/{k}", page(k, wrap)) for k in range(9)]
+        out = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+        assert {r["page_id"]: r["text"] for r in out.collect()} == {k: f"Title {k}\n" + (f"Long story {k}. " * 30).strip() for k in range(9)}
+
+
+def test_page_text_takes_deep_nesting_in_stride():
+    began = time.process_time()
+    assert page_text.main_text("<i>" * 20_000 + "</b>" * 20_000 + "<p>text" * 20_000).count("text") == 20_000
+    assert time.process_time() - began < 5
+
+
+def test_items_without_id_and_short_items(spark):
+    docs = spark.createDataFrame([(1, "it is what it is"), (2, "a line of seven words stands here")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "is"), (None, "line of seven words stands"), (4, "what it")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(1, None), (2, None), (1, 4)}
+    assert [r["doc_id"] for r in decontamination.without_items(docs, items).collect()] == [1]
+
+
+def test_url_trees_learn_from_rare_urls_beside_a_frequent_one(spark):
+    often = spark.range(200_000).selectExpr("'http://a.com/news' AS url", "0 AS blocked")
+    rare = spark.range(400).selectExpr("concat('http://b.net/es/', id, '?x=1&y=', id) AS url", "1 AS blocked")
+    model = url_filter.UrlModel(often.unionByName(rare))
+    assert model.predict(rare.select("url")).where("predicted != 1").count() == 0
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["http://Shop.COM/a", "https://www.example.com/en/1", "http://example.com/en/2", "http://x.example.com/en/2", "http://a.net/es/1?x=1",
             "http://notcom/", "http://a.com?x=/", "no scheme", None, ""]
