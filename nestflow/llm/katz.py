@@ -186,7 +186,9 @@ def train(texts: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_pairs
             gains = cut_lineage(with_value(seen, "before", "weight", own["weight"].to_numpy(), histories.where("word < 0"))
                                 .select("before", "word", "n", gain.cast("float").alias("gain")), "pairs")
     hot = (gains.where("before >= 0 AND word >= 0").orderBy(F.desc("n"), "before", "word").limit(frequent_pairs)
-           .select((F.shiftleft("before", 32) + F.col("word")).alias("pair"), "gain").toArrow().sort_by("pair"))
+           .select((F.shiftleft("before", 32) + F.col("word")).alias("pair"), "gain"))
+    with temporary_copy(hot, "frequent-pairs") as copy:  # so that the sorted pairs leave the disk
+        hot = copy.toArrow().sort_by("pair")
     return Model(unigrams, histories, gains.drop("n"), words, own["alone"].to_numpy(), own["base"].to_numpy(),
                  hot["pair"].to_numpy(), hot["gain"].to_numpy())
 
