@@ -5,8 +5,8 @@ ids are stored as integer arrays, which ORC packs with its integer run-length
 encoding.  Each file keeps a row index and a Bloom filter on the document id, so a
 reader takes stripes in parallel and skips those that cannot hold a document.
 
-``shard`` numbers the sorted partitions, and ``offset`` counts the ids before a
-document in its shard.  Global positions follow from one sum per shard, so no task
+``shard`` numbers the sorted partitions, and ``offset`` and ``end`` count the ids before and
+up to the end of a document in its shard.  Global positions follow from one sum per shard, so no task
 ever sees the whole corpus.
 """
 
@@ -55,7 +55,7 @@ class ChunkEncoder:
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_OF_DOCUMENT,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write ``(shard, doc_id, offset, tokens)`` as ORC under ``path``, in ascending document id order.
+    """Write ``(shard, doc_id, offset, end, tokens)`` as ORC under ``path``, in ascending document id order.
 
     Every row gives one stored document that ends with ``end_id``; a null or empty text
     stores the end id alone.  Null ids come first, and rows with equal ids follow the
@@ -76,13 +76,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard] * len(ids), pa.int32()), batch.column(0), pa.array(written + ends[:-1], pa.int64()), tokens],
-                ["shard", "doc_id", "offset", "tokens"])
+                [pa.array([shard] * len(ids), pa.int32()), batch.column(0), pa.array(written + ends[:-1], pa.int64()),
+                 pa.array(written + ends[1:], pa.int64()), tokens],
+                ["shard", "doc_id", "offset", "end", "tokens"])
             written += int(ends[-1])
 
     order = [F.col(id_column), F.xxhash64(text_column)]
     (docs.repartitionByRange(*order).sortWithinPartitions(*order).select(id_column, text_column)
-     .mapInArrow(run, f"shard int, doc_id {key}, offset long, tokens array<int>")
+     .mapInArrow(run, f"shard int, doc_id {key}, offset long, end long, tokens array<int>")
      .write.option("orc.compress", "ZSTD").option("orc.create.index", "true")
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01").orc(path))
 
@@ -111,8 +112,8 @@ def document_positions(stored: DataFrame) -> DataFrame:
     key = stored.schema["doc_id"].dataType.simpleString()
     docs = stored.select("shard", "doc_id", "offset", "tokens").mapInArrow(
         run, f"shard int, doc_id {key}, offset long, n_tokens long, ids_crc32 long")
-    # One row per shard: the ids before it.
-    totals = stored.groupBy("shard").agg(F.max(F.col("offset") + F.size("tokens")).alias("ids"))
+    # One row per shard: the ids before it.  This reads no token ids.
+    totals = stored.groupBy("shard").agg(F.max("end").alias("ids"))
     before = totals.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
     return docs.join(before, "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
