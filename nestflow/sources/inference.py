@@ -6,11 +6,15 @@ A path names a key of a record or of a nested object, joined by ``.``, with
 level turns the objects of the previous level into ``(key, value)`` rows
 with a map cast of the VARIANT value; the loop ends when no object is left,
 so it runs as many Spark passes as the records are deep.
+
+Feeds repeat few structures many times.  ``line_shapes`` and ``record_shapes``
+count texts that differ in their values alone, so that paths are searched
+once per structure and weighted by its count ``n``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestflow.runtime import cut_lineage
@@ -38,6 +42,39 @@ def line_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return exploded.select(F.struct("line_id", "pos").alias("rid"), *keep, "raw")
 
 
+# A complete JSON string without faults, and steps through a text that skip strings as a whole.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_KEYS_UP_TO = rf'\G((?:[^"]++|{_STRING}[ \t\r\n]*+:)*+)'
+# Digits before or after a decimal point; longer runs may change a number's kind, and a leading zero is an error.
+_DIGITS = r"(?:(?<=[0-9]\.)[0-9]{1,15}+|0|[1-9][0-9]{0,17}+)(?![0-9])"
+# An element of an array, followed by equal ones: a flat object or an empty string.
+_REPEATED = rf'(?<item>\{{(?:[^"{{}}\[\]]++|{_STRING})*+\}}|"")(?:,\k<item>)++(?=[,\]])'
+
+
+def value_free(text: Column) -> Column:
+    """JSON text with the same paths and kinds, but empty strings, ones for digits, ``true`` for ``false`` and
+    equal neighbours in an object's arrays only once (those in a top-level array are records, which count).
+    Text from the first fault on stays as it is, and so stays faulty."""
+    text = F.regexp_replace(text, _KEYS_UP_TO + _STRING, '$1""')
+    text = F.regexp_replace(text, rf'\G((?:[^"0-9]++|{_STRING})*+){_DIGITS}', r"$1\1")
+    text = F.regexp_replace(text, rf'\G((?:[^"f]++|{_STRING})*+)false', "$1true")
+    not_repeated = _REPEATED.replace("item", "other")
+    once = F.regexp_replace(text, rf'\G((?:(?!{not_repeated})(?:[^"{{]++|{_STRING}|\{{))*+){_REPEATED}', "$1${item}")
+    return F.when(text.startswith("{"), once).otherwise(text)
+
+
+def line_shapes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns, value-free ``body`` and the number ``n`` of such lines."""
+    return cut_lineage(lines.groupBy(*keep, value_free(F.col("body")).alias("body")).agg(F.count(F.lit(1)).alias("n")), "line-shapes")
+
+
+def record_shapes(shapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``rid``, ``keep`` columns, value-free record text ``raw`` and the number ``n`` of such records."""
+    records = line_records(shapes.withColumn("line_id", F.lit(0)), keep=(*keep, "n"))
+    counted = records.groupBy(*keep, value_free(F.col("raw")).alias("raw")).agg(F.sum("n").alias("n"))
+    return cut_lineage(counted.withColumn("rid", F.monotonically_increasing_id()), "record-shapes")
+
+
 def _value_kind(value, raw_text) -> F.Column:
     """Kind of a variant value, telling fractions from integers by their JSON text
     (the VARIANT form stores 700.0 as an integral decimal)."""

@@ -164,3 +164,35 @@ def test_inferred_scan_keeps_keys_that_differ_in_case(spark, tmp_path):
     assert rows == [{"PlaceId_3": 1, "placeId": 2, "placeid_2": None, "list": [{"b": 3, "B_2": 4}]},
                     {"PlaceId_3": 5, "placeId": None, "placeid_2": 6, "list": None}]
     assert found.select("placeId").where("placeId = 2").count() == 1
+
+
+def test_paths_are_searched_once_per_record_structure(spark):
+    from nestflow.sources.inference import line_shapes, record_shapes
+    # Made-up records that differ in values and array lengths alone.
+    lines = spark.range(500).selectExpr("""concat('{"id1":', id, ',"a:false,12":"x', id, '","l":[', array_join(array_repeat('{"b":false}', int(id % 7)), ','),
+                                        if(id % 7 = 0, '{"b":true}', ''), ']}') AS body""")
+    shapes = record_shapes(line_shapes(lines)).select("raw", "n").collect()
+    assert [tuple(r) for r in shapes] == [('{"id1":1,"a:false,12":"","l":[{"b":true}]}', 500)]
+
+
+def test_value_free_text_keeps_kinds_faults_and_records(spark):
+    from nestflow.sources.inference import value_free
+    cases = {
+        '[{"a":1},{"a":2}]': '[{"a":1},{"a":1}]',
+        '{"a":12.50,"b":-3,"c":null}': '{"a":1.1,"b":-1,"c":null}',
+        '{"a":007,"b":"x"}': '{"a":007,"b":""}',
+        r'{"a":"\q","b":"x"}': r'{"a":"\q","b":"x"}',
+        '{"a":"cut off': '{"a":"cut off',
+    }
+    got = spark.createDataFrame([(t,) for t in cases], "t string").select("t", value_free(F.col("t")).alias("v")).collect()
+    assert {r.t: r.v for r in got} == cases
+
+
+def test_feed_schema_counts_equal_records_of_one_line(spark, tmp_path):
+    # Made-up lines: an array of three records, two of them equal, and a cut-off one.
+    lines = [(1, "clp_1.json", '[{"placeId":1},{"placeId":1},{"placeId":2.5}]'), (2, "clp_1.json", '{"placeId":')]
+    spark.createDataFrame(lines, "line_id long, source_file string, body string").write.parquet(f"{tmp_path}/feed_lines.parquet")
+    got = {tuple(r) for r in feeds.infer_feed_schema(spark, str(tmp_path)).collect()}
+    assert got == {("placeId", "double", 3), ("_corrupt_record", "string", 0)}
+    drift = feeds.schema_drift_report(spark, str(tmp_path)).where("brand = 'clp' AND path = 'placeId'").first()
+    assert (drift.records_with, drift.records_total) == (3, 3)
