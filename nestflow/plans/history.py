@@ -35,10 +35,19 @@ def dedupe_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return without_repeats(place_feed(spark, tables_dir))
 
 
+def _beside_repeats(feed: DataFrame) -> DataFrame:
+    """``feed`` dealt so that copies of a record share a partition.
+
+    Few rows are copies, so grouping where the rows are read would first hold nearly all of a
+    file block's records, which compress well, in one task.
+    """
+    return feed.repartition("placeId", "brand", "pulled_at")
+
+
 def without_repeats(feed: DataFrame) -> DataFrame:
     """``feed`` with one row, the earliest landed, for rows that differ in ``ingested_at`` alone."""
     keys = [c for c in feed.columns if c != "ingested_at"]
-    return feed.groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at")).select(*feed.columns)
+    return _beside_repeats(feed).groupBy(*keys).agg(F.min("ingested_at").alias("ingested_at")).select(*feed.columns)
 
 
 def daily_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +59,7 @@ def daily_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     feed = place_feed(spark, tables_dir).withColumn("pull_date", utc_date("pulled_at"))
     record = [c for c in feed.columns if c != "ingested_at"]
-    records = feed.groupBy(*record).agg(F.count(F.lit(1)).alias("copies"))
+    records = _beside_repeats(feed).groupBy(*record).agg(F.count(F.lit(1)).alias("copies"))
     per_place = (records.groupBy("brand", "pull_date", "placeId")
                  .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"),
                       F.bool_or(F.coalesce(F.col("isActive"), F.lit(False))).alias("active")))
