@@ -19,6 +19,7 @@ from nestflow.functions.geo import coordinate_issue
 from nestflow.functions.postal import province_of
 from nestflow.functions.text import clean_label
 from nestflow.operators.latest import latest_place_rows, pull_rows
+from nestflow.runtime import cut_lineage
 from nestflow.sources.tables import place_feed
 
 HELD_OUT_MOD = 5
@@ -107,7 +108,8 @@ def delivery_service_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_place_rows(feed).where(F.col("handoverServices").isNotNull())
     labels = latest.select("placeId", F.exists("handoverServices", lambda s: F.coalesce(clean_label(s) == "DELIVERY", F.lit(False)))
                            .alias("label"))
-    data = place_features(feed).join(labels, "placeId").withColumn("y", F.col("label").cast("double"))
+    # Written once: every stage of the fit reads the places again.
+    data = cut_lineage(place_features(feed).join(labels, "placeId").withColumn("y", F.col("label").cast("double")), "place-features")
     train = data.where(F.pmod("placeId", F.lit(HELD_OUT_MOD)) != 0)
     test = data.where(F.pmod("placeId", F.lit(HELD_OUT_MOD)) == 0)
     scored = score(_pipeline("y").fit(train), test)

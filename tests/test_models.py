@@ -39,3 +39,8 @@ def test_outcomes_of_places(spark):
     leaves = {(r.placeId, (r.pull_date - start).days) for r in out.where("leaves").collect()}
     assert leaves == {(2, 3), (2, 4), (2, 5), (4, 4), (4, 5), (4, 6)}
     assert {r.to_end for r in out.where("placeId = 1").collect()} == set(range(20))
+
+
+def test_delivery_scores_come_from_features_written_once(spark, sf0001):
+    scored = models.delivery_service_model(spark, sf0001)
+    assert not any("place_feed" in file for file in scored.inputFiles())
