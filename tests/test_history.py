@@ -89,3 +89,10 @@ def test_feed_volume_anomalies_brute_force(spark, sf001):
             tr, tp = prev.rows.mean(), prev.places.mean()
             assert abs(got.trailing_rows - tr) < 1e-9 and abs(got.trailing_places - tp) < 1e-9
             assert got.anomaly == bool(abs(row.rows / tr - 1) > 0.3 or abs(row.places / tp - 1) > 0.3)
+
+
+@pytest.mark.parametrize("job", [history.dedupe_feed_rows, history.daily_place_counts])
+def test_records_are_not_grouped_where_they_are_read(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    below_first_shuffle = plan[plan.rindex("REPARTITION_BY_COL"):]
+    assert "Aggregate" not in below_first_shuffle
