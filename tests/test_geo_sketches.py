@@ -187,3 +187,15 @@ def test_hub_spot_radius_and_nearest_brute_force(spark, tmp_path):
     for p in pts:
         best = min((round(hav(p, q), 6), q[0]) for q in pts if q[1] != p[1])
         assert nearest[p[0]][0] == best[1] and abs(nearest[p[0]][1] - best[0]) < 1e-3
+
+
+def test_kmeans_stops_when_no_point_moves_although_ids_repeat(spark, monkeypatch):
+    from nestflow.operators import kmeans as module
+
+    rounds = []
+    monkeypatch.setattr(module, "cut_lineage", lambda df, *purpose: rounds.append(1) or df.localCheckpoint())
+    points = spark.createDataFrame([(1, 0.0, 0.0), (1, 9.0, 9.0), (2, 0.0, 1.0)], "id int, x double, y double")
+    assigned, centres = module.kmeans(points, [(0.0, 0.0), (9.0, 9.0)], max_rounds=10)
+    assert sorted(r.cluster for r in assigned.collect()) == [0, 0, 1]
+    assert centres == [(0.0, 0.5), (9.0, 9.0)]
+    assert len(rounds) == 2
