@@ -196,3 +196,12 @@ def test_feed_schema_counts_equal_records_of_one_line(spark, tmp_path):
     assert got == {("placeId", "double", 3), ("_corrupt_record", "string", 0)}
     drift = feeds.schema_drift_report(spark, str(tmp_path)).where("brand = 'clp' AND path = 'placeId'").first()
     assert (drift.records_with, drift.records_total) == (3, 3)
+
+
+def test_drift_report_counts_records_that_share_a_structure(spark, tmp_path):
+    # Made-up records of two brands with an undeclared key.
+    lines = spark.range(90).selectExpr("id AS line_id", "if(id < 30, 'clp_1.json', 'spar_1.json') AS source_file",
+                                       """concat('{"placeId":', id, if(id % 3 = 0, ',"extra":null', ''), '}') AS body""")
+    lines.write.parquet(f"{tmp_path}/feed_lines.parquet")
+    drift = feeds.schema_drift_report(spark, str(tmp_path)).where("kind = 'unexpected'")
+    assert {tuple(r) for r in drift.collect()} == {("clp", "extra", "unexpected", 10, 30), ("spar", "extra", "unexpected", 20, 60)}
