@@ -26,13 +26,14 @@ _SIGN_LEN = 16
 
 
 def _urlsafe_b64decode(text: Column) -> Column:
-    return F.try_to_binary(F.translate(text, "-_", "+/"), F.lit("base64"))
+    standard = F.replace(F.replace(text, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    return F.try_to_binary(standard, F.lit("base64"))
 
 
 def _urlsafe_b64encode(data: Column) -> Column:
-    # Spark may wrap base64 output every 76 characters; translate drops the
-    # line breaks and maps to the URL-safe alphabet in one step.
-    return F.translate(F.base64(data), "+/\r\n", "-_")
+    # Spark may wrap base64 output every 76 characters.
+    text = F.replace(F.base64(data), F.lit("\r\n"), F.lit(""))
+    return F.replace(F.replace(text, F.lit("+"), F.lit("-")), F.lit("/"), F.lit("_"))
 
 
 def _xor_bytes(data: Column, byte: int, length: int) -> Column:
@@ -100,26 +101,27 @@ def seal(body: Column, k: KeyColumns) -> Column:
     return _urlsafe_b64encode(F.concat(body, hmac_sha256(body, k)))
 
 
-def token_checks(token: Column, k: KeyColumns) -> tuple[Column, Column]:
-    """``(ok, plaintext)`` for a token: ``ok`` is false unless version, length and MAC verify
-    and the padding is valid; ``plaintext`` is the decrypted UTF-8 text when ``ok``."""
-    raw = _urlsafe_b64decode(token)
+def token_bytes(token: Column) -> Column:
+    """The bytes of a token, NULL if it is not base64; project them into a column before ``decrypt``,
+    which reads them many times."""
+    return _urlsafe_b64decode(token)
+
+
+def _verified_text(raw: Column, k: KeyColumns) -> Column:
+    """The decrypted UTF-8 text of a token's bytes, NULL unless version, length and MAC verify
+    and the padding is valid."""
     n = F.length(raw)
     shape_ok = (raw.isNotNull() & (n >= 73) & (((n - 57) % 16) == 0)
                 & (F.substring(raw, 1, 1) == F.unhex(F.lit("80"))))
     head = F.substring(raw, F.lit(1), n - 32)
     mac = F.substring(raw, n - 31, F.lit(32))
-    mac_ok = shape_ok & (hmac_sha256(head, k) == mac)
     iv_ct = F.substring(raw, F.lit(10), n - 9 - 32)
     plain = F.try_aes_decrypt(iv_ct, k.enc_key, F.lit("CBC"), F.lit("PKCS"))
-    ok = mac_ok & plain.isNotNull()
-    return F.coalesce(ok, F.lit(False)), F.decode(plain, "UTF-8")
+    return F.when(shape_ok & (hmac_sha256(head, k) == mac), F.decode(plain, "UTF-8"))
 
 
-def decrypt(token: Column, k: KeyColumns, column_name: str = "token") -> Column:
-    """Plaintext of a verified token; NULL stays NULL; any token that fails verification
-    raises an error, which fails the job."""
-    ok, plain = token_checks(token, k)
-    return (F.when(token.isNull(), F.lit(None).cast("string"))
-            .when(ok, plain)
-            .otherwise(F.raise_error(F.lit(f"invalid token in column {column_name}"))))
+def decrypt(token: Column, raw: Column, k: KeyColumns, column_name: str = "token") -> Column:
+    """Plaintext of a verified token with the bytes ``raw``; NULL stays NULL; any token that fails
+    verification raises an error, which fails the job."""
+    failed = F.raise_error(F.lit(f"invalid token in column {column_name}"))
+    return F.when(token.isNotNull(), F.coalesce(_verified_text(raw, k), failed))

@@ -50,8 +50,10 @@ def decrypt_columns(df: DataFrame, columns: Sequence[str], key: DataFrame) -> Da
     base64, bad padding) raises an error and fails the job.
     """
     k = fernet.KeyColumns.from_keys(key)
-    return df.select([fernet.decrypt(F.col(q(c)), k, c).alias(c) if c in columns else F.col(q(c))
-                      for c in df.columns])
+    raws = {c: f"__raw_{i}" for i, c in enumerate(columns)}
+    staged = df.select("*", *[fernet.token_bytes(F.col(q(c))).alias(r) for c, r in raws.items()])
+    return staged.select([fernet.decrypt(F.col(q(c)), F.col(raws[c]), k, c).alias(c) if c in raws else F.col(q(c))
+                          for c in df.columns])
 
 
 def reencrypt_columns(df: DataFrame, columns: Sequence[str], old_key: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,14 @@ def test_rotate_and_tamper(spark, sf0001):
         pub.decrypt_address(rotated.withColumn("address_houseNumber", F.lit("not a token")), keys).collect()
 
 
+def test_tokens_are_decoded_and_decrypted_once(spark, sf0001):
+    keys = cipher_keys(spark, sf0001)
+    tokens = spark.createDataFrame([(None, None)], "address_streetName string, address_houseNumber string")
+    plan = pub.rotate_address_key(tokens, keys, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"unbase64\([^#]*address_", plan)) == 2
+    assert len(re.findall("aesDecrypt", plan)) == 2
+
+
 def test_curate_all_brands(spark, sf0001):
     out = pub.curate_all_brands(spark, sf0001)
     assert out.columns[-2:] == ["province", "handoverServices_index"] and len(out.columns) == 26
