@@ -157,14 +157,19 @@ def opening_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaces an earlier one, whenever it landed.
     """
     feed = place_feed(spark, tables_dir).where(F.col("placeId").isNotNull())
-    listed = feed.select("placeId", "brand", "pulled_at", "ingested_at", "temporaryClosures",
-                         F.posexplode("placeSearchOpeningHours").alias("at", "entry"))
+    # Grouping sorts the entries of a task, and a file block, which compresses well, can hold very many.
+    # Rebalanced partitions have a limited size, also for a hot place, since the grouping needs another
+    # shuffle after this one.  A place's pulls, which list the same days, mostly meet there.
+    dealt = (feed.select("placeId", "brand", "pulled_at", "ingested_at", "temporaryClosures", "placeSearchOpeningHours")
+             .hint("rebalance", "placeId", "brand"))
+    listed = dealt.select("placeId", "brand", "pulled_at", "ingested_at", "temporaryClosures",
+                          F.posexplode("placeSearchOpeningHours").alias("at", "entry"))
     listed = listed.withColumn("day", iso_date("entry.date")).where(F.col("day").isNotNull())
     closed = F.exists("temporaryClosures", lambda c: F.col("day").between(iso_date(c["from"]), iso_date(c["till"])))
     is_open = F.col("entry.isOpenForTheDay")
     state = (F.when(closed, "temporarily_closed").when(is_open, "open").when(~is_open, "closed").otherwise("unknown"))
     entry = F.struct("pulled_at", "ingested_at", (-F.col("at")).alias("first"), "brand", state.alias("state"), "entry.opens", "entry.closes")
-    latest = listed.groupBy("placeId", "day").agg(F.max(entry).alias("e"))
+    latest = listed.select("placeId", "day", entry.alias("e")).groupBy("placeId", "day").agg(F.max("e").alias("e"))
 
     def when_open(column: str) -> Column:
         return F.when(F.col("e.state") == "open", F.col(f"e.{column}")).alias(column)

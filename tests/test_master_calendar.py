@@ -69,6 +69,15 @@ def test_opening_calendar_equals_a_written_out_version(spark, odd):
     assert all((r.brand, r.state, r.opens, r.closes) in best[r.placeId, r.day][1] for r in got)
 
 
+def test_opening_calendar_groups_entries_in_partitions_of_limited_size(spark, sf0001):
+    plan = coverage.opening_calendar(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    where_read = plan[plan.rindex("REBALANCE_PARTITIONS_BY_COL"):]
+    assert "Aggregate" not in where_read and "Generate" not in where_read
+    # Spark splits a hot place's partition only if the grouping does not rely on it.
+    plan = coverage.opening_calendar(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(placeId" in plan[:plan.rindex("REBALANCE_PARTITIONS_BY_COL")]
+
+
 def test_rows_are_not_shuffled_to_index_them(spark, sf0001):
     indexed = basics.index_services(spark, sf0001)
     plan = indexed._jdf.queryExecution().executedPlan().toString()
