@@ -175,6 +175,16 @@ def test_paths_are_searched_once_per_record_structure(spark):
     assert [tuple(r) for r in shapes] == [('{"id1":1,"a:false,12":"","l":[{"b":true}]}', 500)]
 
 
+def test_blank_lines_are_dropped_without_parsing(spark):
+    # Made-up lines: two blank ones and a record.
+    bodies = """CASE id WHEN 0 THEN ' \t' WHEN 1 THEN '' ELSE '{"placeId":7}' END"""
+    lines = spark.range(3).selectExpr("id AS line_id", "'clp_1.json' AS source_file", f"{bodies} AS body")
+    classified = classify_lines(lines)
+    assert [(r.line_id, r.reason) for r in classified.collect()] == [(2, None)]
+    plan = classified._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan[plan.rindex("Filter"):]
+
+
 def test_value_free_text_keeps_kinds_faults_and_records(spark):
     from nestflow.sources.inference import value_free
     cases = {
