@@ -64,7 +64,10 @@ def value_free(text: Column) -> Column:
 
 
 def line_shapes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns, value-free ``body`` and the number ``n`` of such lines."""
+    """``keep`` columns, value-free ``body`` and the number ``n`` of such lines.
+
+    Lines are dealt out first: a file block is read by one task, but stripping values takes far longer than reading."""
+    lines = lines.select(*keep, "body").hint("repartition")
     return cut_lineage(lines.groupBy(*keep, value_free(F.col("body")).alias("body")).agg(F.count(F.lit(1)).alias("n")), "line-shapes")
 
 

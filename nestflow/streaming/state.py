@@ -1,10 +1,10 @@
 """Latest state of every place, maintained from the feed read as a stream.
 
 The state table is partitioned into hash buckets of ``placeId``.  Each
-micro-batch reduces its rows to one candidate per place (map-side combined,
-so a re-sent hot place costs one row per partition), reads only the buckets
-it touches, keeps the greater ``(pulled_at, ingested_at)`` per place and
-overwrites just those buckets.  Re-applying a batch changes nothing, so
+micro-batch reads only the buckets it touches, keeps the row with the greatest
+``(pulled_at, ingested_at)`` of each place among these and its own rows, in one
+aggregation (map-side combined, so a re-sent hot place costs one row per
+partition), and overwrites just those buckets.  Re-applying a batch changes nothing, so
 replays after a failure are harmless; late rows of older pulls never replace
 newer state.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nestflow.operators.latest import latest_by_key
-from nestflow.runtime import cut_lineage, path_exists
+from nestflow.runtime import path_exists, temporary_copy
 from nestflow.sinks.parquet import overwrite_partitions
 
 ORDER = ["pulled_at", "ingested_at"]
@@ -29,18 +29,16 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
 
 def merge_into_state(spark: SparkSession, rows: DataFrame, table_dir: str, buckets: int = 32) -> None:
     """Upsert ``rows`` (place records) into the bucketed latest-state table at ``table_dir``."""
-    candidates = _bucketed(latest_by_key(rows, ["placeId"], ORDER), buckets)
-    touched = [r.bucket for r in candidates.select("bucket").distinct().collect()]
+    rows = _bucketed(rows.where(F.col("placeId").isNotNull()), buckets)
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
     if path_exists(spark, table_dir):
-        current = spark.read.schema(candidates.schema).parquet(table_dir).where(F.col("bucket").isin(touched))
-        merged = current.unionByName(candidates)
-    else:
-        merged = candidates
-    merged = latest_by_key(merged.drop("bucket"), ["placeId"], ORDER)
-    staged = cut_lineage(_bucketed(merged, buckets), "state-merge")
-    overwrite_partitions(staged, table_dir, ["bucket"])
+        current = spark.read.schema(rows.schema).parquet(table_dir).where(F.col("bucket").isin(touched))
+        rows = current.unionByName(rows)
+    merged = latest_by_key(rows.drop("bucket"), ["placeId"], ORDER)
+    with temporary_copy(_bucketed(merged, buckets), "state-merge") as staged:
+        overwrite_partitions(staged, table_dir, ["bucket"])
 
 
 def start_latest_state(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,

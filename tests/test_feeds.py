@@ -175,6 +175,14 @@ def test_paths_are_searched_once_per_record_structure(spark):
     assert [tuple(r) for r in shapes] == [('{"id1":1,"a:false,12":"","l":[{"b":true}]}', 500)]
 
 
+def test_lines_of_one_file_block_are_stripped_in_many_tasks(spark, monkeypatch):
+    from nestflow.sources import inference
+    # Made-up lines, all read by one task.
+    lines = spark.range(0, 50_000, 1, 1).selectExpr("concat('{\"id', id, '\":\"', repeat(sha2(string(id), 256), 9), '\"}') AS body")
+    monkeypatch.setattr(inference, "value_free", lambda text: F.concat(F.spark_partition_id().cast("string"), F.substr(text, F.lit(1), F.lit(1))))
+    assert inference.line_shapes(lines).count() > 1
+
+
 def test_blank_lines_are_dropped_without_parsing(spark):
     # Made-up lines: two blank ones and a record.
     bodies = """CASE id WHEN 0 THEN ' \t' WHEN 1 THEN '' ELSE '{"placeId":7}' END"""

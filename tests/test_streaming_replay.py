@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from nestflow.operators.latest import latest_place_rows
@@ -24,6 +26,17 @@ def test_state_merge_is_idempotent_and_order_safe(spark, sf0001):
     assert got.select(key).exceptAll(expected.select(key)).count() == 0
 
 
+def test_state_merge_leaves_only_the_table(spark, sf0001):
+    feed = spark.read.parquet(sf0001 + "/place_feed.parquet")
+    table = new_work_dir(spark, "lean-state")
+    folder = os.path.dirname(table)
+    before = set(os.listdir(folder))
+    state.merge_into_state(spark, feed, table)
+    state.merge_into_state(spark, feed, table)
+    assert set(os.listdir(folder)) == before
+    assert state.read_state(spark, table).count() == latest_place_rows(feed).count()
+
+
 def test_daily_counts_batch_replay_adds_nothing(spark, sf0001):
     feed = spark.read.parquet(sf0001 + "/place_feed.parquet")
     out = new_work_dir(spark, "replay-counts")
