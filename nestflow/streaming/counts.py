@@ -47,7 +47,7 @@ def closes_at(pull_date) -> F.Column:
 
 def _day_counts(partials: DataFrame) -> DataFrame:
     return partials.groupBy("brand", "pull_date").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count("placeId").alias("places"))
+        F.sum("rows").cast("bigint").alias("rows"), F.count_distinct("placeId").alias("places"))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:

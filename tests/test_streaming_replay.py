@@ -48,3 +48,14 @@ def test_daily_counts_batch_replay_adds_nothing(spark, sf0001):
     total = daily.agg(F.sum("rows")).first()[0]
     late = spark.read.parquet(out + "/late").count()
     assert total + late == feed.count()
+
+
+def test_place_seen_in_two_batches_counts_once(spark):
+    # Made-up rows: place 1 lands in both batches of its pull day.
+    rows = spark.sql("""SELECT 'clp' AS brand, placeId, timestamp'2026-08-24 05:00:00' AS pulled_at, timestamp'2026-08-24 06:00:00' AS ingested_at
+                        FROM VALUES (1), (2), (CAST(NULL AS INT)) AS t(placeId)""")
+    out = new_work_dir(spark, "counts-two-batches")
+    counts.apply_batch(spark, rows, 0, out)
+    counts.apply_batch(spark, rows.where("placeId = 1"), 1, out)
+    counts.close_all(spark, out)
+    assert [(r.rows, r.places) for r in counts.read_daily(spark, out).collect()] == [(4, 2)]
